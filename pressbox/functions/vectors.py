@@ -1,0 +1,22 @@
+"""Dense vector arithmetic on array<double> columns."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def dot(a: Column, b: Column) -> Column:
+    """Dot product; 0 when the lengths differ."""
+    products = F.zip_with(a, b, lambda x, y: x * y)
+    total = F.aggregate(products, F.lit(0.0), lambda acc, x: acc + F.coalesce(x, F.lit(0.0)))
+    return F.when(F.size(a) == F.size(b), total).otherwise(F.lit(0.0))
+
+
+def norm(a: Column) -> Column:
+    return F.sqrt(F.aggregate(a, F.lit(0.0), lambda acc, x: acc + x * x))
+
+
+def normalized(a: Column) -> Column:
+    n = norm(a)
+    return F.transform(a, lambda x: x / n)
