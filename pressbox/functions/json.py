@@ -33,7 +33,7 @@ def has_key(text: Column, key: str) -> Column:
 
 def field_kind(variant: Column, path: str) -> Column:
     """Variant type name of a field, e.g. 'STRING', 'BIGINT', 'OBJECT<...>'; null when absent."""
-    return F.schema_of_variant(F.try_variant_get(variant, path))
+    return F.schema_of_variant(F.try_variant_get(variant, path, "variant"))
 
 
 def is_integer_field(variant: Column, path: str) -> Column:

@@ -30,7 +30,7 @@ def read_article_feed(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     position; quarantine rows carry request_offset, fetched_at and reason.
     """
     body = F.col("body")
-    posts_kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(body), "$.posts"))
+    posts_kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(body), "$.posts", "variant"))
     reason = (
         F.when(~is_single_object(body), F.lit("body is not one JSON object"))
         .when(~F.coalesce(posts_kind.startswith("ARRAY"), F.lit(False)), F.lit("no posts array"))
