@@ -89,3 +89,48 @@ def related_articles_sampled(spark: SparkSession, data_dir: str, start: str = WI
         return sim.item_cosine_sampled(ratings, threshold)
 
     return _related(spark, data_dir, stage, start, end, as_of, store)
+
+
+# Reference SQL (DuckDB, over the raw tables as views) stating what some jobs above return.
+
+ACTIVITY_WINDOW_SQL = """
+SELECT DISTINCT properties.distinct_id AS user_id, properties.title AS title, event, properties."time" AS "time"
+FROM event_export
+WHERE properties.title IS NOT NULL AND properties.title <> ''
+  AND properties.distinct_id IS NOT NULL AND properties.distinct_id <> '' AND event IS NOT NULL
+  AND properties."time" >= 1740787200 AND properties."time" < 1743206400
+"""
+
+_SCORED_ACTIVITY_SQL = f"""
+SELECT regexp_replace(user_id, '\\s+$', '') AS user_id, regexp_replace(title, '\\s+$', '') AS title,
+       CASE event WHEN 'Desktop PVs' THEN 1.0 WHEN 'Mobile PVs' THEN 1.0 WHEN 'itemClick' THEN 4.0
+                  WHEN 'shareClick' THEN 8.0 ELSE 0.0 END AS score,
+       1.0 / (1.0 + greatest(floor((1743206400 - "time") / 86400), 0)) AS w
+FROM ({ACTIVITY_WINDOW_SQL})
+"""
+
+DECAYED_RATINGS_SQL = f"""
+SELECT user_id, title, sum(score * w) / sum(w) AS rating FROM ({_SCORED_ACTIVITY_SQL}) GROUP BY 1, 2
+"""
+
+PLAIN_RATINGS_SQL = f"""
+SELECT user_id, title, avg(score) AS rating FROM ({_SCORED_ACTIVITY_SQL}) GROUP BY 1, 2
+"""
+
+ITEM_COSINE_SQL = f"""
+WITH r AS (SELECT * FROM ({DECAYED_RATINGS_SQL}) WHERE rating <> 0),
+     n AS (SELECT title, sqrt(sum(rating * rating)) AS norm FROM r GROUP BY title)
+SELECT a.title, b.title AS other_title, sum(a.rating * b.rating) / (na.norm * nb.norm) AS similarity
+FROM r a JOIN r b ON a.user_id = b.user_id AND a.title < b.title
+JOIN n na ON na.title = a.title JOIN n nb ON nb.title = b.title
+GROUP BY a.title, b.title, na.norm, nb.norm
+"""
+
+ENCODE_IDS_SQL = f"""
+WITH r AS ({DECAYED_RATINGS_SQL}),
+     u AS (SELECT user_id, row_number() OVER (ORDER BY user_id) - 1 AS user_idx FROM (SELECT DISTINCT user_id FROM r)),
+     i AS (SELECT title, row_number() OVER (ORDER BY title) - 1 AS item_idx FROM (SELECT DISTINCT title FROM r))
+SELECT r.user_id, r.title, CAST(u.user_idx AS BIGINT) AS user_idx, CAST(i.item_idx AS BIGINT) AS item_idx,
+       r.rating
+FROM r JOIN u USING (user_id) JOIN i USING (title)
+"""

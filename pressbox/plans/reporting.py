@@ -227,3 +227,96 @@ def reporting_run(spark: SparkSession, data_dir: str, store: str | None = None,
     counts = [("site_events", events.count()), ("users", users.count()), ("traffic", traffic.count()),
               ("articles", articles.count()), ("category_stats", cat.count()), ("tag_stats", tags.count())]
     return spark.createDataFrame(counts, "table_name string, rows bigint")
+
+
+# Reference SQL (DuckDB, over the raw tables as views) stating what some jobs above return.
+
+_EXPORT_ROWS_SQL = """
+  SELECT properties.title AS title, properties.distinct_id AS user_id, event, properties."time" AS "time",
+         properties."$region" AS region, properties."$city" AS city, properties.mp_country_code AS country_code,
+         properties.category AS category, properties."from" AS from_url, properties.which AS event_destination,
+         properties."where" AS screen_location, properties."$referring_domain" AS referring_domain,
+         properties."$browser" AS browser, properties."$browser_version" AS browser_version,
+         properties."$os" AS os, properties.device AS device, properties."$device" AS device_type
+  FROM event_export
+"""
+
+READ_EVENT_EXPORT_SQL = _EXPORT_ROWS_SQL
+
+PROJECT_EVENTS_SQL = f"""
+SELECT DISTINCT title, user_id, event, "time", region, city, country_code, category, from_url,
+       event_destination, screen_location, referring_domain
+FROM ({_EXPORT_ROWS_SQL})
+WHERE title IS NOT NULL AND title <> '' AND user_id IS NOT NULL AND event IS NOT NULL
+"""
+
+# Keys of the stored site events: one row per (title, user_id, event, time).
+SITE_EVENT_KEYS_SQL = f"""
+SELECT DISTINCT title, user_id, event, "time" FROM ({PROJECT_EVENTS_SQL})
+"""
+
+# The stored site events: per key, the row smallest in the remaining columns (nulls first).
+SITE_EVENT_ROWS_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (
+           PARTITION BY title, user_id, event, "time"
+           ORDER BY region NULLS FIRST, city NULLS FIRST, country_code NULLS FIRST, category NULLS FIRST,
+                    from_url NULLS FIRST, event_destination NULLS FIRST, screen_location NULLS FIRST,
+                    referring_domain NULLS FIRST) AS rn
+  FROM ({PROJECT_EVENTS_SQL}))
+WHERE rn = 1
+"""
+
+EVENT_TYPE_COUNTS_SQL = f"""
+SELECT title,
+       CAST(count(*) FILTER (WHERE event = 'Desktop PVs') AS BIGINT) AS desktop_views,
+       CAST(count(*) FILTER (WHERE event = 'Mobile PVs') AS BIGINT) AS mobile_views,
+       CAST(count(*) FILTER (WHERE event = 'itemClick') AS BIGINT) AS clicks,
+       CAST(count(*) FILTER (WHERE event = 'shareClick') AS BIGINT) AS shares,
+       CAST(count(*) AS BIGINT) AS events
+FROM ({SITE_EVENT_KEYS_SQL})
+GROUP BY title
+"""
+
+ENRICH_CALENDAR_SQL = f"""
+SELECT title, user_id, event, "time",
+       CASE WHEN "time" <> 0 THEN CAST(to_timestamp("time") AT TIME ZONE 'UTC' AS DATE) END AS event_date,
+       CASE WHEN "time" <> 0 THEN dayname(to_timestamp("time") AT TIME ZONE 'UTC') END AS weekday,
+       CASE WHEN "time" <> 0 THEN CAST(floor((("time" % 86400) + 86400) % 86400 / 3600) AS INTEGER) END AS hour,
+       CASE WHEN "time" <> 0 THEN CAST(floor((("time" % 86400) + 86400) % 86400 / 120) AS INTEGER) END AS slot,
+       CASE WHEN "time" <> 0 THEN CAST(greatest(floor((1743206400 - "time") / 86400), 0) AS BIGINT) END
+         AS age_days
+FROM ({SITE_EVENT_KEYS_SQL})
+"""
+
+PROJECT_USERS_SQL = f"""
+SELECT DISTINCT user_id, browser, browser_version, region, city, country_code, os, device, device_type
+FROM ({_EXPORT_ROWS_SQL})
+WHERE user_id IS NOT NULL
+"""
+
+INGEST_USERS_SQL = f"""
+SELECT user_id, browser, browser_version, region, city, country_code, os, device, device_type
+FROM (
+  SELECT *, row_number() OVER (
+           PARTITION BY user_id
+           ORDER BY "time" DESC NULLS LAST, browser NULLS FIRST, browser_version NULLS FIRST, region NULLS FIRST,
+                    city NULLS FIRST, country_code NULLS FIRST, os NULLS FIRST, device NULLS FIRST,
+                    device_type NULLS FIRST) AS rn
+  FROM ({_EXPORT_ROWS_SQL})
+  WHERE user_id IS NOT NULL
+)
+WHERE rn = 1
+"""
+
+TOP_REFERRING_DOMAINS_SQL = f"""
+WITH counts AS (
+  SELECT title, referring_domain AS value, count(*) AS n
+  FROM ({SITE_EVENT_ROWS_SQL})
+  WHERE referring_domain IS NOT NULL AND referring_domain <> ''
+  GROUP BY 1, 2
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY title ORDER BY n DESC, value) AS rn FROM counts
+)
+SELECT title, list(value ORDER BY rn) AS top_values FROM ranked WHERE rn <= 3 GROUP BY title
+"""

@@ -26,6 +26,11 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs(spark, path)
+    return bool(fs.exists(jpath))
+
+
 def _versions(spark: SparkSession, table_path: str) -> list[int]:
     fs, jpath = _fs(spark, table_path)
     if not fs.exists(jpath):
