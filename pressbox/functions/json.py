@@ -20,9 +20,12 @@ def single_value(text: Column) -> Column:
     return F.coalesce(F.json_array_length(wrapped) == 1, F.lit(False))
 
 
-def is_single_object(text: Column) -> Column:
-    """True when ``text`` is exactly one JSON object (only white space may follow)."""
-    kind = F.schema_of_variant(F.try_parse_json(text))
+def is_single_object(text: Column, parsed: Column | None = None) -> Column:
+    """True when ``text`` is exactly one JSON object (only white space may follow).
+
+    ``parsed`` may pass an already computed ``try_parse_json(text)``.
+    """
+    kind = F.schema_of_variant(F.try_parse_json(text) if parsed is None else parsed)
     return F.coalesce(single_value(text) & kind.startswith("OBJECT"), F.lit(False))
 
 

@@ -116,11 +116,27 @@ def upsert(
     return spark.read.parquet(target)
 
 
+def replace(spark: SparkSession, df: DataFrame, table_path: str, fmt: str = "parquet") -> DataFrame:
+    """Replace the table's content with ``df`` by writing its next version; return the new content.
+
+    Earlier versions stay on disk untouched; readers take the newest
+    complete version, so the content is replaced without deleting anything.
+    """
+    versions = _versions(spark, table_path)
+    target = _version_path(table_path, (versions[-1] + 1) if versions else 1)
+    df.write.mode("errorifexists").format(fmt).save(target)
+    return spark.read.format(fmt).load(target)
+
+
+def read_current(spark: SparkSession, table_path: str, fmt: str = "parquet") -> DataFrame | None:
+    path = current_path(spark, table_path)
+    return spark.read.format(fmt).load(path) if path else None
+
+
 def write_text_folder(spark: SparkSession, lines: DataFrame, path: str) -> DataFrame:
-    """Replace the content of the text folder ``path`` with one line per row.
+    """Replace the content of the text folder ``path`` with one line per row; return the lines.
 
-    ``lines`` must have a single string column.  The folder's previous
-    content is replaced, never appended to; the lines are read back.
+    ``lines`` must have a single string column.  Each write is a new version
+    of the folder, so content is replaced, never appended to.
     """
-    lines.write.mode("overwrite").text(path)
-    return spark.read.text(path)
+    return replace(spark, lines, path, fmt="text")

@@ -284,3 +284,20 @@ def test_upsert_is_idempotent(spark, scratch):
     upsert(spark, batch, table, ["k"])
     final = upsert(spark, batch, table, ["k"])
     assert sorted(map(tuple, final.collect())) == [(1, "a"), (2, "c"), (3, "d")]
+
+
+def test_text_folder_is_replaced_not_appended(spark, scratch):
+    from pressbox.sinks.snapshots import read_current, write_text_folder
+
+    target = f"{scratch}/titles"
+    write_text_folder(spark, spark.createDataFrame([("a",), ("b",)], "t string"), target)
+    back = write_text_folder(spark, spark.createDataFrame([("c",)], "t string"), target)
+    assert [r.value for r in back.collect()] == ["c"]
+    assert [r.value for r in read_current(spark, target, "text").collect()] == ["c"]
+
+
+def test_report_cells_keep_empty_text_and_null_missing(spark):
+    lines = REPORT[:7] + ["/p/,,1", '/q/,"",x,1,2,3,4,5,6']
+    cells = {(r.line_no, r.position): r.cell for r in traffic_report.report_cells(report_lines(spark, lines=lines)).collect()}
+    assert cells[(7, 2)] == "" and cells[(7, 3)] == "1" and cells[(7, 4)] is None
+    assert cells[(8, 2)] == "" and cells[(8, 8)] == "5"
