@@ -56,7 +56,16 @@ def test_sampled_cosine_is_unbiased_and_never_invents_pairs(spark, data_root):
     assert strong and abs(float(np.mean(per_pair))) <= 0.05
 
 
-def test_lsa_matches_numpy(spark):
+@pytest.fixture(params=["gram", "distributed"])
+def solver(request, monkeypatch):
+    from pressbox.operators import factorize
+
+    if request.param == "distributed":
+        monkeypatch.setattr(factorize, "LOCAL_GRAM_LIMIT", 1)
+    return request.param
+
+
+def test_lsa_matches_numpy(spark, solver):
     weights = spark.createDataFrame(
         [(1, "x", 1.0), (1, "y", 2.0), (2, "y", 1.0), (2, "z", 3.0), (3, "x", 0.5), (3, "z", 1.0), (4, "w", 2.0)],
         "doc_id bigint, term string, tfidf double")
