@@ -16,14 +16,17 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the session's shared checkpoint folder, setting one only if unset."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """Return the session's shared checkpoint folder, registering a fallback only if none is set."""
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+        root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        existing = spark.sparkContext.getCheckpointDir()
+        if existing:
+            root = existing.rstrip("/").rsplit("/", 1)[0]
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_pressbox_checkpoints"
-        spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root.rstrip("/") + "/rdd")
     return root.rstrip("/")
