@@ -34,6 +34,17 @@ def test_item_factors_match_numpy_svd(spark):
         assert got[t] == pytest.approx(want[i], abs=1e-9)
 
 
+def test_item_factors_distributed_solver_matches_numpy(spark, monkeypatch):
+    from pressbox.operators import factorize
+
+    monkeypatch.setattr(factorize, "LOCAL_GRAM_LIMIT", 1)
+    df = spark.createDataFrame(RATINGS, "user_id string, title string, rating double")
+    got = {r.title: np.array(r.factors) for r in recommend.item_factors(df, k=2).collect()}
+    want = _reference_factors(_dense(RATINGS, ["u1", "u2", "u3"], ["a", "b", "c"]), 2)
+    for i, t in enumerate("abc"):
+        assert got[t] == pytest.approx(want[i], abs=1e-6)
+
+
 def test_full_rank_latent_similarity_equals_exact_cosine(spark):
     df = spark.createDataFrame(RATINGS, "user_id string, title string, rating double")
     latent = {(r.title, r.other_title): r.similarity
