@@ -86,6 +86,26 @@ def event_type_counts(events: DataFrame, by: Sequence[str] = ("title",)) -> Data
     )
 
 
+def daily_engagement(events: DataFrame) -> DataFrame:
+    """Per (title, UTC day): the four counters, all events and distinct readers.
+
+    Events without a known time are left out.  Readers are counted exactly:
+    (title, day, user) is reduced map-side first, then counted per day.
+    """
+    time = F.col("time")
+    dated = events.where(calendar.present(time) & F.col("title").isNotNull()).withColumn(
+        "event_date", calendar.utc_date(time))
+    event = F.col("event")
+    per_user = dated.groupBy("title", "event_date", "user_id").agg(
+        F.count_if(event == DESKTOP_VIEW).alias("d"), F.count_if(event == MOBILE_VIEW).alias("m"),
+        F.count_if(event == ITEM_CLICK).alias("c"), F.count_if(event == SHARE_CLICK).alias("s"),
+        F.count(F.lit(1)).alias("n"))
+    return per_user.groupBy("title", "event_date").agg(
+        F.sum("d").cast("bigint").alias("desktop_views"), F.sum("m").cast("bigint").alias("mobile_views"),
+        F.sum("c").cast("bigint").alias("clicks"), F.sum("s").cast("bigint").alias("shares"),
+        F.sum("n").cast("bigint").alias("events"), F.count("user_id").alias("readers"))
+
+
 def activity_window(events: DataFrame, start: str, end: str) -> DataFrame:
     """(user_id, title, event, time) of events with a user and title dated in [start, end] (UTC).
 

@@ -75,6 +75,11 @@ def event_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.event_type_counts(site_event_rows(spark, data_dir))
 
 
+def daily_article_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per article and UTC day: desktop and mobile views, clicks, shares, all events, readers."""
+    return ev.daily_engagement(site_event_rows(spark, data_dir))
+
+
 def top_values_by_frequency(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """Top referring domains of each article title."""
     top = ranking.top_values_by_frequency(site_event_rows(spark, data_dir), "title", "referring_domain", k)
@@ -278,6 +283,19 @@ FROM ({SITE_EVENT_KEYS_SQL})
 GROUP BY title
 """
 
+DAILY_ARTICLE_ENGAGEMENT_SQL = f"""
+SELECT title, CAST(to_timestamp("time") AT TIME ZONE 'UTC' AS DATE) AS event_date,
+       CAST(count(*) FILTER (WHERE event = 'Desktop PVs') AS BIGINT) AS desktop_views,
+       CAST(count(*) FILTER (WHERE event = 'Mobile PVs') AS BIGINT) AS mobile_views,
+       CAST(count(*) FILTER (WHERE event = 'itemClick') AS BIGINT) AS clicks,
+       CAST(count(*) FILTER (WHERE event = 'shareClick') AS BIGINT) AS shares,
+       CAST(count(*) AS BIGINT) AS events,
+       CAST(count(DISTINCT user_id) AS BIGINT) AS readers
+FROM ({SITE_EVENT_KEYS_SQL})
+WHERE "time" IS NOT NULL AND "time" <> 0
+GROUP BY 1, 2
+"""
+
 ENRICH_CALENDAR_SQL = f"""
 SELECT title, user_id, event, "time",
        CASE WHEN "time" <> 0 THEN CAST(to_timestamp("time") AT TIME ZONE 'UTC' AS DATE) END AS event_date,
