@@ -62,6 +62,14 @@ def enrich_devices(events: DataFrame, column: str = "user_agent") -> DataFrame:
     return events.join(classify_user_agents(events, column), column, "left")
 
 
+def device_summary(enriched: DataFrame) -> DataFrame:
+    """Events and distinct readers (cookies) per product, device type, browser and OS."""
+    keys = ["product_id", "device_type", "browser", "os"]
+    per_reader = enriched.groupBy(*keys, "cookie_id").agg(F.count(F.lit(1)).alias("_n"))
+    return per_reader.groupBy(*keys).agg(F.sum("_n").cast("bigint").alias("events"),
+                                         F.count("cookie_id").alias("readers"))
+
+
 PREFIX_BITS = 16
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -121,10 +122,16 @@ def ingest_traffic_report(spark: SparkSession, data_dir: str, store: str | None
                           origin: str = SITE_ORIGIN) -> DataFrame:
     """Report text to the traffic table: parse, quarantine, resolve, roll up, upsert by key."""
     store = _store(spark, store)
-    rows, rejected = traffic_report.read_traffic_report(_report_lines(spark, data_dir))
-    _quarantine(spark, rejected, store, "traffic_report_lines")
-    resolved = tr.resolve_traffic_urls(rows, read_url_metadata(spark, data_dir), origin)
-    return upsert(spark, tr.traffic_rollup(resolved), f"{store}/traffic", tr.TRAFFIC_KEY, unique=True)
+    # Both outputs come from one parse of the lines, kept for the two writes.
+    lines = _report_lines(spark, data_dir)
+    checked = traffic_report.check_report_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rows, rejected = traffic_report.split_checked(checked)
+        _quarantine(spark, rejected, store, "traffic_report_lines")
+        resolved = tr.resolve_traffic_urls(rows, read_url_metadata(spark, data_dir), origin)
+        return upsert(spark, tr.traffic_rollup(resolved), f"{store}/traffic", tr.TRAFFIC_KEY, unique=True)
+    finally:
+        checked.unpersist()
 
 
 def join_traffic_events(spark: SparkSession, data_dir: str, origin: str = SITE_ORIGIN) -> DataFrame:

@@ -301,3 +301,32 @@ def test_report_cells_keep_empty_text_and_null_missing(spark):
     cells = {(r.line_no, r.position): r.cell for r in traffic_report.report_cells(report_lines(spark, lines=lines)).collect()}
     assert cells[(7, 2)] == "" and cells[(7, 3)] == "1" and cells[(7, 4)] is None
     assert cells[(8, 2)] == "" and cells[(8, 8)] == "5"
+
+
+def test_user_agent_rules_and_device_summary(spark):
+    from pressbox.operators import enrich
+
+    # Made-up user agents in the common browser formats.
+    agents = {
+        "iphone": "Mozilla/5.0 (iPhone; CPU iPhone OS 17_3 like Mac OS X) AppleWebKit/605.1.15 (KHTML, like Gecko) "
+                  "Version/17.3 Mobile/15E148 Safari/604.1",
+        "windows": "Mozilla/5.0 (Windows NT 10.0; Win64; x64) AppleWebKit/537.36 (KHTML, like Gecko) "
+                   "Chrome/122.0.0.0 Safari/537.36",
+        "tablet": "Mozilla/5.0 (Linux; Android 12; Tab P11) AppleWebKit/537.36 (KHTML, like Gecko) "
+                  "Chrome/120.0.0.0 Safari/537.36",
+        "bot": "curl/8.0",
+    }
+    events = spark.createDataFrame(
+        [("p", "c1", agents["iphone"]), ("p", "c1", agents["iphone"]), ("p", "c2", agents["iphone"]),
+         ("p", "c3", agents["windows"]), ("q", "c4", agents["tablet"]), ("q", "c5", agents["bot"]),
+         ("q", "c6", None)],
+        "product_id string, cookie_id string, user_agent string")
+    kinds = {r.user_agent: (r.browser, r.os, r.device_type) for r in enrich.classify_user_agents(events).collect()}
+    assert kinds[agents["iphone"]] == ("Mobile Safari", "iOS", "Mobile")
+    assert kinds[agents["windows"]] == ("Chrome", "Windows", "Desktop")
+    assert kinds[agents["tablet"]] == ("Chrome", "Android", "Tablet")
+    assert kinds[agents["bot"]] == ("Other", "Other", "Others")
+    summary = {(r.product_id, r.device_type): (r.events, r.readers)
+               for r in enrich.device_summary(enrich.enrich_devices(events)).collect()}
+    assert summary[("p", "Mobile")] == (3, 2) and summary[("p", "Desktop")] == (1, 1)
+    assert summary[("q", "Tablet")] == (1, 1) and summary[("q", None)] == (1, 1)
