@@ -279,6 +279,12 @@ SELECT * EXCLUDE (rn) FROM (
 WHERE rn = 1
 """
 
+SCAN_TABLE_SQL = f"""
+SELECT coalesce(title, '') AS title, coalesce(user_id, '') AS user_id, coalesce(event, '') AS event,
+       coalesce("time", 0) AS "time", coalesce(city, '') AS city, coalesce(category, '') AS category
+FROM ({SITE_EVENT_ROWS_SQL})
+"""
+
 EVENT_TYPE_COUNTS_SQL = f"""
 SELECT title,
        CAST(count(*) FILTER (WHERE event = 'Desktop PVs') AS BIGINT) AS desktop_views,
