@@ -221,6 +221,17 @@ def tag_stats(spark: SparkSession, data_dir: str, store: str | None = None) -> D
     return upsert(spark, stats, f"{store}/tag_stats", ["tag"], unique=True)
 
 
+def tag_stats_by_period(spark: SparkSession, data_dir: str, store: str | None = None,
+                        origin: str = SITE_ORIGIN) -> DataFrame:
+    """Tag report per traffic report period, for week-over-week comparison of reading habits."""
+    store = _store(spark, store)
+    events = ingest_site_events(spark, data_dir, store)
+    articles = ingest_article_feed(spark, data_dir, store)
+    periods = ingest_traffic_report(spark, data_dir, store, origin).select("start_date", "end_date")
+    stats = reports.tag_stats_by_period(articles, events, periods)
+    return upsert(spark, stats, f"{store}/tag_stats_by_period", ["tag", "start_date", "end_date"], unique=True)
+
+
 def reporting_run(spark: SparkSession, data_dir: str, store: str | None = None,
                   origin: str = SITE_ORIGIN) -> DataFrame:
     """The whole reporting run: ingest events, users, traffic, articles; then both reports.

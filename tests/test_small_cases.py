@@ -330,3 +330,17 @@ def test_user_agent_rules_and_device_summary(spark):
                for r in enrich.device_summary(enrich.enrich_devices(events)).collect()}
     assert summary[("p", "Mobile")] == (3, 2) and summary[("p", "Desktop")] == (1, 1)
     assert summary[("q", "Tablet")] == (1, 1) and summary[("q", None)] == (1, 1)
+
+
+def test_tag_stats_by_period(spark):
+    arts = spark.createDataFrame([("1", "A", ["x"]), ("2", "B", ["x", "y"])], "post_id string, title string, tags array<string>")
+    monday = 1433165430  # 2015-06-01 13:10:30 UTC
+    e = spark.createDataFrame([("A", monday, "c1"), ("B", monday + 86400 * 7, "c2"), ("B", 0, "c3")],
+                              "title string, time bigint, city string")
+    periods = spark.createDataFrame([(dt.date(2015, 6, 1), dt.date(2015, 6, 7)), (dt.date(2015, 6, 1), dt.date(2015, 6, 14))],
+                                    "start_date date, end_date date")
+    got = {(r.tag, r.end_date.day): (r.top_hours, r.top_days, r.top_cities)
+           for r in reports.tag_stats_by_period(arts, e, periods).collect()}
+    assert got == {("x", 7): (["13"], ["Monday"], ["c1"]),
+                   ("x", 14): (["13"], ["Monday"], ["c1", "c2"]),
+                   ("y", 14): (["13"], ["Monday"], ["c2"])}
