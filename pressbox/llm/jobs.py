@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pressbox.llm.embeddings import embedding_links
 from pressbox.llm.packing import pack_documents
+from pressbox.llm.piece_lattice import encode_pieces
 from pressbox.llm.preference import ACCEPTED, quality_scores
 from pressbox.llm.quality_rules import quality_rules, trusted_documents
 from pressbox.llm.sampling import id_remainder, labelled_documents
@@ -67,6 +68,11 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
                          F.lit(None).cast("int").alias("grown_shard"))
 
 
+def document_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """SentencePiece ids of every document."""
+    return encode_pieces(read_table(spark, data_dir, "documents"), _tokenizer(tokenizer_dir, "piece_bpe_32k.model"))
+
+
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score of every document; a fifth of the labels is never learned from (``held_out``)."""
     docs = read_table(spark, data_dir, "documents")
