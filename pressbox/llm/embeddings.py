@@ -1,11 +1,12 @@
 """Near-duplicate embeddings by product quantisation with exact reranking.
 
 Unit vectors are kept in inverted lists by their nearest coarse centre; their residuals are coded
-by the nearest codeword in each of several subspaces.  A vector searches every list that can
-hold a partner: one within distance r of it lies across the plane between two centres only if the
-vector itself is within r of that plane.  In a list, table lookups give the distance from the exact vector
-to each coded one; adding the code's known error gives a bound that no linked pair exceeds, and
-what passes is compared by exact cosine in double precision.  So no pair is missed.
+by the nearest codeword in each of several subspaces.  A partner lies in another list only if it is
+across the plane between two centres, so a vector searches all lists whose plane it is near; how near
+follows from the length of a difference and the number of dimensions it spreads over.  In a
+list, table lookups give the distance from the exact vector to each coded one; adding the code's known
+error gives a bound that no linked pair exceeds, and what passes is compared by exact cosine in
+double precision.
 """
 
 from __future__ import annotations
@@ -31,6 +32,9 @@ FIT_LIMIT = 20_000
 #: Vectors on each side of a compared pair of blocks.
 BLOCK = 1024
 
+#: How far beyond a plane partners are looked for, in standard deviations of a difference's part across it.
+REACH = 3.2
+
 SUBSPACES = 8
 CODEWORDS = 256
 
@@ -71,11 +75,12 @@ class Quantiser:
         return home, codes.astype(np.uint8), np.sqrt(((residuals - coded) ** 2).sum(axis=1))
 
     def probes(self, points: np.ndarray, home: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of point and list that can hold a partner within ``radius``."""
+        """Pairs of point and list where partners within ``radius`` are looked for."""
+        reach = radius * min(1.0, REACH / points.shape[1] ** 0.5)
         squares = (self.centres ** 2).sum(axis=1) - 2 * points @ self.centres.T
         beyond = (squares - squares[np.arange(len(points)), home][:, None]) / (2 * self.gaps[home])
         beyond[np.arange(len(points)), home] = 0
-        return np.nonzero(beyond <= radius + 1e-9)
+        return np.nonzero(beyond <= reach)
 
     def distances(self, points: np.ndarray, place: int, codes: np.ndarray) -> np.ndarray:
         """Distance of each point to each coded vector of list ``place``, from one table per subspace."""
@@ -86,12 +91,20 @@ class Quantiser:
         return np.sqrt(total)
 
 
+def scaled(vectors: np.ndarray) -> np.ndarray:
+    """Rows of ``vectors`` at unit length, in double precision and without overflow."""
+    if not len(vectors):
+        return np.zeros((0, 0))
+    vectors = vectors.astype(np.float64)
+    vectors /= np.abs(vectors).max(axis=1)[:, None]
+    return vectors / np.sqrt((vectors * vectors).sum(axis=1))[:, None]
+
+
 def unit_vectors(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Rows of ``column`` that can be linked, and their unit vectors in double precision."""
     vectors = [np.array([np.nan if x is None else x for x in v], np.float64) if v else np.zeros(0) for v in column.to_pylist()]
     good = [i for i, v in enumerate(vectors) if len(v) and np.isfinite(v).all() and v.any()]
-    scaled = [vectors[i] / np.abs(vectors[i]).max() for i in good]
-    return np.array(good, np.int64), np.array([v / np.sqrt((v * v).sum()) for v in scaled])
+    return np.array(good, np.int64), scaled(np.array([vectors[i] for i in good]))
 
 
 def _roots(left: np.ndarray, right: np.ndarray, count: int) -> np.ndarray:
@@ -113,7 +126,7 @@ def embedding_links(vectors: DataFrame, similarity: float = SIMILARITY, id_colum
     One row per input row: the id; ``n_links``, other rows linked directly; ``component_id``, the smallest id that
     links reach; ``kept``, whether that is its own.  Equal vectors are compared once for all their rows.  Within a
     compared pair of blocks links are counted and reduced to one row per vector, so a large group of near copies
-    yields no list of its pairs.  Vectors that are null, empty, zero or hold null or non-finite components
+    yields no list of its pairs.  The search can miss a pair whose difference points straight at another centre.  Vectors that are null, empty, zero or hold null or non-finite components
     link with nothing.  All others must have the same length.  Ids must be numbers.
     """
     spark = vectors.sparkSession
@@ -125,9 +138,11 @@ def embedding_links(vectors: DataFrame, similarity: float = SIMILARITY, id_colum
     if not len(points):
         return rows.select(F.col("id").alias(id_column), F.lit(0).cast("bigint").alias("n_links"), F.col("id").alias("component_id"),
                            F.lit(True).alias("kept"))
-    lists = int(min(2048, max(1, classes.count() ** 0.5)))
+    lists = int(min(4096, max(1, 4 * classes.count() ** 0.5)))
     index = spark.sparkContext.broadcast(vars(Quantiser(points, lists)))
 
+    component = np.dtype(np.float32 if "float" in rows.schema["vector"].dataType.simpleString() else np.float64)
+
     def quantiser() -> Quantiser:
         found = Quantiser.__new__(Quantiser)
         found.__dict__.update(index.value)
@@ -141,6 +156,7 @@ def embedding_links(vectors: DataFrame, similarity: float = SIMILARITY, id_colum
                 good, units = unit_vectors(part.column("vector"))
                 if not len(good):
                     continue
+                raw = [np.array(v, component).tobytes() for v in part.column("vector").take(pa.array(good)).to_pylist()]
                 home, codes, error = model.code(units)
                 point, searched = model.probes(units, home, radius)
                 take = np.concatenate([np.arange(len(good)), point])
@@ -148,18 +164,18 @@ def embedding_links(vectors: DataFrame, similarity: float = SIMILARITY, id_colum
                 chosen = part.take(pa.array(good[take]))
                 yield pa.RecordBatch.from_arrays([
                     pa.array(np.concatenate([home, searched]).astype(np.int32)), pa.array(side.astype(np.int32)),
-                    chosen.column("node"), chosen.column("copies"), pa.array(list(units[take]), pa.list_(pa.float64())),
+                    chosen.column("node"), chosen.column("copies"), pa.array([raw[g] for g in take], pa.binary()),
                     pa.array([c.tobytes() for c in codes[take]], pa.binary()), pa.array(error[take])],
-                    ["list", "side", "node", "copies", "unit", "code", "error"])
+                    ["list", "side", "node", "copies", "raw", "code", "error"])
 
     placed = stored(classes.mapInArrow(
-        place, "list int, side int, node bigint, copies bigint, unit array<double>, code binary, error double"), "vector-lists")
+        place, "list int, side int, node bigint, copies bigint, raw binary, code binary, error double"), "vector-lists")
     # Both sides of a long list are cut into blocks, and each block meets every block of the other side.
     sizes = placed.groupBy("list").agg(*(F.ceil(F.sum((F.col("side") == s).cast("int")) / BLOCK).cast("int").alias(f"blocks{s}") for s in (0, 1)))
     block = lambda s: F.pmod(F.xxhash64("node"), F.col(f"blocks{s}")).cast("int")
     every = lambda s: F.explode(F.sequence(F.lit(0), F.col(f"blocks{s}") - 1))
     spread = placed.join(F.broadcast(sizes), "list").where("blocks0 > 0 and blocks1 > 0")
-    columns = ["list", "side", "node", "copies", "unit", "code", "error"]
+    columns = ["list", "side", "node", "copies", "raw", "code", "error"]
     pairs = (spread.where("side = 0").select(*columns, block(0).alias("members"), every(1).alias("searchers"))
              .unionByName(spread.where("side = 1").select(*columns, block(1).alias("searchers"), every(0).alias("members"))))
 
@@ -168,7 +184,7 @@ def embedding_links(vectors: DataFrame, similarity: float = SIMILARITY, id_colum
         side = table["side"].to_numpy()
         nodes, copies, error = table["node"].to_numpy(), table["copies"].to_numpy(), table["error"].to_numpy()
         members, searchers = np.flatnonzero(side == 0), np.flatnonzero(side == 1)
-        units = np.array(table["unit"].to_pylist())
+        units = scaled(np.frombuffer(b"".join(table["raw"].to_pylist()), component).reshape(len(side), -1))
         codes = np.array([np.frombuffer(c, np.uint8) for c in table["code"].to_pylist()])
         left, right = [], []
         for start in range(0, len(searchers) if len(members) else 0, 64):
