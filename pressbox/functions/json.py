@@ -1,9 +1,9 @@
 """Strict JSON checks for raw request bodies and stream records.
 
 Spark's JSON readers accept a first value and ignore what follows it, so
-'{"a":1}{"a":2}' would parse.  Wrapping the text in brackets turns trailing
-content into an array syntax error or a second element, which
-``json_array_length`` reports; ``try_parse_json`` then tells the value's kind.
+'{"a":1}{"a":2}' would parse.  The text is therefore read as the only element of an
+array and again as the first of two: text left after the value, even a closing
+bracket, makes one of the two lengths wrong.  ``try_parse_json`` then tells the value's kind.
 """
 
 from __future__ import annotations
@@ -16,8 +16,9 @@ _INTEGER_KINDS = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 def single_value(text: Column) -> Column:
     """True when ``text`` holds exactly one JSON value, white space around it allowed."""
-    wrapped = F.concat(F.lit("["), text, F.lit("]"))
-    return F.coalesce(F.json_array_length(wrapped) == 1, F.lit(False))
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    followed = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    return F.coalesce(alone & followed, F.lit(False))
 
 
 def is_single_object(text: Column, parsed: Column | None = None) -> Column:
@@ -29,11 +30,6 @@ def is_single_object(text: Column, parsed: Column | None = None) -> Column:
     return F.coalesce(single_value(text) & kind.startswith("OBJECT"), F.lit(False))
 
 
-def has_key(text: Column, key: str) -> Column:
-    """True when the object's top level has ``key`` (any value, null included)."""
-    return F.coalesce(F.array_contains(F.json_object_keys(text), F.lit(key)), F.lit(False))
-
-
 def field_kind(variant: Column, path: str) -> Column:
     """Variant type name of a field, e.g. 'STRING', 'BIGINT', 'OBJECT<...>'; null when absent."""
     return F.schema_of_variant(F.try_variant_get(variant, path, "variant"))

@@ -63,11 +63,14 @@ def enrich_devices(events: DataFrame, column: str = "user_agent") -> DataFrame:
 
 
 def device_summary(enriched: DataFrame) -> DataFrame:
-    """Events and distinct readers (cookies) per product, device type, browser and OS."""
+    """Events and distinct readers (cookies) per product, device type, browser and OS.
+
+    Events without a cookie count as events but name no reader.
+    """
     keys = ["product_id", "device_type", "browser", "os"]
     per_reader = enriched.groupBy(*keys, "cookie_id").agg(F.count(F.lit(1)).alias("_n"))
     return per_reader.groupBy(*keys).agg(F.sum("_n").cast("bigint").alias("events"),
-                                         F.count("cookie_id").alias("readers"))
+                                         F.count_if(F.col("cookie_id") != "").alias("readers"))
 
 
 PREFIX_BITS = 16

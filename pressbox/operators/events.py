@@ -48,7 +48,7 @@ def project_users(export_rows: DataFrame) -> DataFrame:
 
 
 def latest_user_profiles(export_rows: DataFrame) -> DataFrame:
-    """One profile per user, from the user's row with the greatest time.
+    """One profile per user with its time (``last_seen``), from the user's row with the greatest time.
 
     Ties on time go to the smallest profile compared field by field, nulls
     first.  Time 0 counts as the oldest; a null time is older still.  One min
@@ -58,7 +58,8 @@ def latest_user_profiles(export_rows: DataFrame) -> DataFrame:
     newest_first = F.coalesce(-F.col("time"), F.lit(MAX_LONG)).alias("_neg_time")
     pick = F.min(F.struct(newest_first, *profile)).alias("_p")
     return (export_rows.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(pick)
-            .select("user_id", *[F.col("_p").getField(c).alias(c) for c in profile]))
+            .select("user_id", *[F.col("_p").getField(c).alias(c) for c in profile],
+                    F.nullif(-F.col("_p._neg_time"), F.lit(-MAX_LONG)).alias("last_seen")))
 
 
 def enrich_calendar(events: DataFrame, as_of: int) -> DataFrame:

@@ -58,7 +58,8 @@ def latent_item_similarity(spark: SparkSession, data_dir: str, k: int = 100) ->
 
 
 def top_similar_items(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
-    return rec.top_similar_items(latent_item_similarity(spark, data_dir, k), WINDOW_START, WINDOW_END)
+    candidates = rec.latent_similarity_stage(k)(decayed_ratings(spark, data_dir))
+    return rec.top_similar_items(candidates, WINDOW_START, WINDOW_END)
 
 
 def _related(spark: SparkSession, data_dir: str, similarity_stage: rec.SimilarityStage, start: str, end: str,

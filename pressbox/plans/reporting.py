@@ -55,10 +55,13 @@ def project_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_users(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """One profile per user from the user's latest event, upserted into the users table."""
+    """One profile per user from the user's latest event, upserted into the users table.
+
+    The table keeps the time of that event, so an older export never replaces a newer profile.
+    """
     store = _store(spark, store)
     batch = ev.latest_user_profiles(read_event_export(spark, data_dir))
-    return upsert(spark, batch, f"{store}/users", ["user_id"], unique=True)
+    return upsert(spark, batch, f"{store}/users", ["user_id"], unique=True, newer=["last_seen"]).drop("last_seen")
 
 
 def scan_table(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -165,7 +168,7 @@ def clean_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def article_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows a load of the feed into an empty articles table stores."""
-    return art.latest_articles(art.clean_articles(read_article_feed(spark, data_dir)))
+    return art.latest_articles(art.clean_articles(read_article_feed(spark, data_dir))).drop("fetched_at")
 
 
 def ingest_article_feed(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -174,7 +177,7 @@ def ingest_article_feed(spark: SparkSession, data_dir: str, store: str | None =
     posts, rejected = article_feed.read_article_feed(_feed_pages(spark, data_dir))
     _quarantine(spark, rejected, store, "feed_responses")
     batch = art.latest_articles(art.clean_articles(posts))
-    return upsert(spark, batch, f"{store}/articles", ["post_id"], unique=True)
+    return upsert(spark, batch, f"{store}/articles", ["post_id"], unique=True, newer=["fetched_at"]).drop("fetched_at")
 
 
 def upsert_table(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:

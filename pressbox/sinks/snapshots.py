@@ -5,7 +5,7 @@ complete copy written by one Spark job and is valid once Spark's ``_SUCCESS``
 marker exists.  An upsert reads the current version, keeps its rows whose key
 the batch does not repeat (a null-safe anti join), adds the batch, and writes
 the next version.  The version being read is never overwritten, a failed job
-leaves no marker and is ignored, and applying the same batch twice yields the
+leaves no marker and is ignored (the next write takes a number after it), and applying the same batch twice yields the
 same content, so reruns and restarts are harmless.  With a transactional
 table format the same operation is a ``MERGE INTO``.
 """
@@ -31,7 +31,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def _versions(spark: SparkSession, table_path: str) -> list[int]:
+def _versions(spark: SparkSession, table_path: str, complete: bool = True) -> list[int]:
     fs, jpath = _fs(spark, table_path)
     if not fs.exists(jpath):
         return []
@@ -41,7 +41,7 @@ def _versions(spark: SparkSession, table_path: str) -> list[int]:
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith(_PREFIX) and name[1:].isdigit():
             marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(marker):
+            if not complete or fs.exists(marker):
                 found.append(int(name[1:]))
     return sorted(found)
 
@@ -50,6 +50,11 @@ def _version_path(table_path: str, version: int) -> str:
     return f"{table_path.rstrip('/')}/{_PREFIX}{version:06d}"
 
 
+def _next_path(spark: SparkSession, table_path: str) -> str:
+    """Path of a version after every existing one, those of stopped writes included."""
+    return _version_path(table_path, max(_versions(spark, table_path, complete=False), default=0) + 1)
+
+
 def current_path(spark: SparkSession, table_path: str) -> str | None:
     """Path of the newest complete version, or None for a table never written."""
     versions = _versions(spark, table_path)
@@ -98,20 +103,17 @@ def upsert(
     stored = read_snapshot(spark, table_path)
     if stored is None:
         merged = batch
-        nxt = 1
     elif newer:
         stored = stored.select(*batch.columns).withColumn("_src", F.lit(0))
         both = stored.unionByName(batch.withColumn("_src", F.lit(1)))
         order = [F.desc(c) for c in newer] + [F.desc("_src")]
         merged = one_row_per_key(both, keys, order).drop("_src")
-        nxt = _versions(spark, table_path)[-1] + 1
     else:
         stored = stored.select(*batch.columns)
         incoming = batch.select(*[F.col(k).alias(f"_k_{k}") for k in keys])
         cond = [stored[k].eqNullSafe(incoming[f"_k_{k}"]) for k in keys]
         merged = stored.join(incoming, cond, "left_anti").unionByName(batch)
-        nxt = _versions(spark, table_path)[-1] + 1
-    target = _version_path(table_path, nxt)
+    target = _next_path(spark, table_path)
     merged.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 
@@ -122,8 +124,7 @@ def replace(spark: SparkSession, df: DataFrame, table_path: str, fmt: str = "par
     Earlier versions stay on disk untouched; readers take the newest
     complete version, so the content is replaced without deleting anything.
     """
-    versions = _versions(spark, table_path)
-    target = _version_path(table_path, (versions[-1] + 1) if versions else 1)
+    target = _next_path(spark, table_path)
     df.write.mode("errorifexists").format(fmt).save(target)
     return spark.read.format(fmt).load(target)
 
