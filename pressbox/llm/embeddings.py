@@ -84,11 +84,12 @@ class Quantiser:
 
     def distances(self, points: np.ndarray, place: int, codes: np.ndarray) -> np.ndarray:
         """Distance of each point to each coded vector of list ``place``, from one table per subspace."""
-        shifted, total = points - self.centres[place], 0
+        shifted = points - self.centres[place]
+        total = (shifted ** 2).sum(axis=1)[:, None]
         for i, (a, b, book) in enumerate(zip(self.cuts, self.cuts[1:], self.books)):
-            table = ((shifted[:, None, a:b] - book[None]) ** 2).sum(axis=2)
+            table = (book ** 2).sum(axis=1) - 2 * shifted[:, a:b] @ book.T
             total = total + table[:, codes[:, i]]
-        return np.sqrt(total)
+        return np.sqrt(np.maximum(total, 0))
 
 
 def scaled(vectors: np.ndarray) -> np.ndarray:
