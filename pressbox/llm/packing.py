@@ -32,6 +32,10 @@ OWN_QUEUES = 63
 #: Word encodings that a task remembers before it starts afresh.
 REMEMBERED = 500_000
 
+#: A sign that stands alone between new words, which are encoded this many at a time.
+SEPARATOR = b"\x01"
+JOINED = 2_000
+
 
 class WordEncoder:
     """Token ids of texts under a vocabulary that never joins words across white space."""
@@ -44,15 +48,29 @@ class WordEncoder:
         self.kind = np.dtype("<u2" if max(self.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4")
         self.end = np.array([end_id], self.kind).tobytes()
         self.known: dict[bytes, bytes] = {}
+        self.separator = self.tokenizer.encode(SEPARATOR.decode(), add_special_tokens=False).ids
+
+    def learn(self, words: list[bytes]) -> None:
+        """Remember the ids of ``words``: encoded as one text, then cut at the separator's id."""
+        alone = [w for w in words if SEPARATOR in w] if len(self.separator) == 1 else words
+        for word, found in zip(alone, self.tokenizer.encode_batch_fast([w.decode() for w in alone], add_special_tokens=False)):
+            self.known[word] = np.array(found.ids, self.kind).tobytes()
+        joined = [w for w in words if w not in self.known]
+        groups = [joined[first:first + JOINED] for first in range(0, len(joined), JOINED)]
+        texts = [b"".join(w + b" " + SEPARATOR + b" " for w in group).decode() for group in groups]
+        for group, found in zip(groups, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            ids = np.array(found.ids, self.kind)
+            ends = np.flatnonzero(ids == self.separator[0])
+            data, size = ids.tobytes(), self.kind.itemsize
+            for word, start, end in zip(group, [0, *(ends[:-1] + 1).tolist()], ends.tolist(), strict=True):
+                self.known[word] = data[start * size:end * size]
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text and the end id, as packed unsigned integers."""
         if len(self.known) > REMEMBERED:
             self.known = {}
         words = [t.split() for t in texts]
-        new = list(set().union(*words).difference(self.known))
-        for word, found in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, self.kind).tobytes()
+        self.learn(list(set().union(*words).difference(self.known)))
         look = self.known.__getitem__
         return [b"".join(map(look, w)) + self.end for w in words]
 

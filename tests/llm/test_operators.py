@@ -11,7 +11,7 @@ import pytest
 
 from pressbox.llm.chat import conversation_digests, escaped, format_conversations, unescaped
 from pressbox.llm.embeddings import embedding_links
-from pressbox.llm.packing import pack_documents
+from pressbox.llm.packing import WordEncoder, pack_documents
 from pressbox.llm.piece_lattice import encode_pieces
 from pressbox.llm.preference import quality_scores
 from pressbox.llm.quality_rules import keep_good_documents, quality_rules
@@ -62,6 +62,17 @@ def test_pieces_equal_the_library_and_decode(docs):
         assert r.pieces == library.encode(TEXTS[r.doc_id] or "") and r.round_trip and r.n_pieces == len(r.pieces)
 
 
+def test_words_encoded_together_equal_whole_texts():
+    # Made-up texts with control signs, marks that combine, and a special token's string.
+    texts = ["a\x01b \x01 c", "e\u0301 \u0301x <|startoftext|>y don't'S \x01", "", " \n ", "ΑΣ ΑΣ. İx\u00a0\u2003a", "word " * 5000]
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_file(tokenizer("word_bpe_49k.json"))
+    with open(tokenizer("word_bpe_49k.json"), encoding="utf-8") as file:
+        found = WordEncoder(file.read(), 2).encode([t.encode() for t in texts])
+    assert [np.frombuffer(f, "<u2").tolist() for f in found] == [[*library.encode(t, add_special_tokens=False).ids, 2] for t in texts]
+
+
 @pytest.mark.parametrize("proportions", [None, {"s0": 3.0, "s1": 1.0}])
 def test_packing_holds_every_token_once(docs, empty, proportions):
     from tokenizers import Tokenizer
