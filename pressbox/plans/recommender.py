@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pressbox.functions import calendar
 from pressbox.operators import events as ev
 from pressbox.operators import ratings as rt
 from pressbox.operators import recommend as rec
 from pressbox.operators import similarity as sim
-from pressbox.plans.reporting import _store, site_event_rows
+from pressbox.plans.reporting import _store, ingest_site_events, site_event_rows
 from pressbox.plans.settings import AS_OF, WINDOW_END, WINDOW_START
-from pressbox.sinks.snapshots import upsert
+from pressbox.sinks.snapshots import replace, upsert
+from pressbox.sinks.workspace import checkpoint_root
 
 
 def activity_window(spark: SparkSession, data_dir: str, start: str = WINDOW_START,
@@ -62,10 +64,17 @@ def top_similar_items(spark: SparkSession, data_dir: str, k: int = 100) -> DataF
     return rec.top_similar_items(candidates, WINDOW_START, WINDOW_END)
 
 
+def _stored_activity(spark: SparkSession, data_dir: str, store: str | None, start: str, end: str) -> DataFrame:
+    """Activity of the window from all loads in the store, this export's included; without a store, from the export."""
+    if store is None:
+        return activity_window(spark, data_dir, start, end)
+    return ev.activity_window(ingest_site_events(spark, data_dir, store), start, end)
+
+
 def _related(spark: SparkSession, data_dir: str, similarity_stage: rec.SimilarityStage, start: str, end: str,
              as_of: int, store: str | None) -> DataFrame:
+    activity = _stored_activity(spark, data_dir, store, start, end)
     store = _store(spark, store)
-    activity = activity_window(spark, data_dir, start, end)
     result = rec.related_articles(activity, start, end, rec.decayed_rating_stage(as_of), similarity_stage)
     return upsert(spark, result, f"{store}/related_articles", ["title", "start_date", "end_date"], unique=True)
 
@@ -92,6 +101,35 @@ def related_articles_sampled(spark: SparkSession, data_dir: str, start: str = WI
     return _related(spark, data_dir, stage, start, end, as_of, store)
 
 
+def reader_recommendations(spark: SparkSession, data_dir: str, as_of: int = AS_OF, store: str | None = None) -> DataFrame:
+    """Ten unread articles per reader, from the reader's ratings and the exact co-reader similarity."""
+    activity = _stored_activity(spark, data_dir, store, WINDOW_START, WINDOW_END)
+    ratings = rt.decayed_ratings(activity, as_of).transform(_kept)
+    result = rec.reader_recommendations(ratings, sim.item_cosine(ratings).transform(_kept))
+    return replace(spark, result, f"{_store(spark, store)}/reader_recommendations")
+
+
+def _kept(table: DataFrame) -> DataFrame:
+    """``table`` written to the shared checkpoint folder, for results that several later steps read."""
+    checkpoint_root(table.sparkSession)
+    return table.checkpoint()
+
+
+def recommender_evaluation(spark: SparkSession, data_dir: str, start: str = WINDOW_START, last_training_day: str = "2025-03-21",
+                           first_test_day: str = "2025-03-22", end: str = WINDOW_END, k: int = 100) -> DataFrame:
+    """How often each recommender, trained on the earlier weeks, suggests what readers read in the last one."""
+    as_of = calendar.epoch_seconds(last_training_day) + calendar.SECONDS_PER_DAY
+    ratings = rt.decayed_ratings(activity_window(spark, data_dir, start, last_training_day), as_of).transform(_kept)
+    held_out = rec.held_out_pairs(ratings, activity_window(spark, data_dir, first_test_day, end)).transform(_kept)
+    readers = held_out.select("user_id").distinct()
+    theirs = ratings.join(readers, "user_id", "left_semi").transform(_kept)
+    latent = rec.latent_item_similarity(rec.item_factors(ratings, k))
+    return rec.evaluation(held_out, {
+        "item_cosine": rec.reader_recommendations(theirs, sim.item_cosine(ratings).transform(_kept)),
+        "latent": rec.reader_recommendations(theirs, latent.transform(_kept)),
+        "popular": rec.popular_recommendations(ratings, readers)})
+
+
 # Reference SQL (DuckDB, over the raw tables as views) stating what some jobs above return.
 
 ACTIVITY_WINDOW_SQL = """
@@ -135,3 +173,13 @@ SELECT r.user_id, r.title, CAST(u.user_idx AS BIGINT) AS user_idx, CAST(i.item_i
        r.rating
 FROM r JOIN u USING (user_id) JOIN i USING (title)
 """
+
+READER_RECOMMENDATIONS_SQL = f"""
+WITH r AS (SELECT * FROM ({DECAYED_RATINGS_SQL})), s AS (SELECT * FROM ({ITEM_COSINE_SQL})),
+     sides AS (SELECT title, other_title, similarity FROM s UNION ALL SELECT other_title, title, similarity FROM s),
+     scores AS (SELECT r.user_id, b.other_title AS title, round(sum(r.rating * b.similarity), 6) AS score
+                FROM r JOIN sides b USING (title) GROUP BY 1, 2),
+     unread AS (SELECT * FROM scores ANTI JOIN r USING (user_id, title) WHERE score > 0)
+SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY score DESC, title) AS INTEGER) AS rank, title, score
+FROM unread QUALIFY rank <= 10
+"""

@@ -11,8 +11,9 @@ from pressbox.operators import events as ev
 from pressbox.operators import ranking
 from pressbox.operators import reports
 from pressbox.operators import traffic as tr
+from pressbox.operators import visits
 from pressbox.plans.settings import AS_OF, SITE_ORIGIN
-from pressbox.sinks.snapshots import upsert, write_text_folder
+from pressbox.sinks.snapshots import path_exists, read_snapshot, upsert, write_text_folder
 from pressbox.sinks.workspace import new_run_folder
 from pressbox.sources import article_feed, event_export, traffic_report, url_responses
 from pressbox.sources.tables import read_table, table_path
@@ -23,8 +24,11 @@ def _store(spark: SparkSession, store: str | None) -> str:
 
 
 def _quarantine(spark: SparkSession, rows: DataFrame, store: str, name: str) -> None:
-    """Append rejected rows to the store's quarantine folder for ``name``."""
-    rows.write.mode("append").parquet(f"{store}/quarantine/{name}")
+    """Append rejected rows to the store's quarantine folder for ``name``, but for those it holds already."""
+    path = f"{store}/quarantine/{name}"
+    if path_exists(spark, path):
+        rows = rows.subtract(spark.read.schema(rows.schema).parquet(path))
+    rows.write.mode("append").parquet(path)
 
 
 # ---------------------------------------------------------------- events, users
@@ -34,6 +38,24 @@ def read_event_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return event_export.read_event_export(spark, table_path(data_dir, "event_export"))
 
 
+#: Source field and column name of each output column of ``project_configured_fields``.
+EVENT_FIELDS = """
+properties.title,title
+properties.distinct_id,user_id
+event,event
+properties.time,time
+properties.which,click_target
+properties.$browser,browser
+properties.$os,os
+properties.$device,device_type
+"""
+
+
+def project_configured_fields(spark: SparkSession, data_dir: str, fields: str = EVENT_FIELDS) -> DataFrame:
+    """Distinct rows of the export fields that ``fields`` lists, one ``field,column`` line per output column."""
+    return event_export.project_fields(read_table(spark, data_dir, "event_export"), event_export.field_list(fields))
+
+
 def project_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.project_events(read_event_export(spark, data_dir))
 
@@ -45,8 +67,12 @@ def site_event_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_site_events(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Load the export into the site_events table (upsert by event key); return its content."""
-    store = _store(spark, store)
-    batch = site_event_rows(spark, data_dir)
+    return load_events(spark, read_event_export(spark, data_dir), _store(spark, store))
+
+
+def load_events(spark: SparkSession, export_rows: DataFrame, store: str) -> DataFrame:
+    """Add export rows to the stored site_events table; return all that it holds."""
+    batch = ev.one_event_per_key(ev.project_events(export_rows))
     return upsert(spark, batch, f"{store}/site_events", event_export.EVENT_KEY, unique=True)
 
 
@@ -124,14 +150,18 @@ def traffic_rollup(spark: SparkSession, data_dir: str, origin: str = SITE_ORIGIN
 def ingest_traffic_report(spark: SparkSession, data_dir: str, store: str | None = None,
                           origin: str = SITE_ORIGIN) -> DataFrame:
     """Report text to the traffic table: parse, quarantine, resolve, roll up, upsert by key."""
-    store = _store(spark, store)
+    return load_traffic(spark, _report_lines(spark, data_dir), read_url_metadata(spark, data_dir), _store(spark, store), origin)
+
+
+def load_traffic(spark: SparkSession, lines: DataFrame, url_metadata: DataFrame, store: str,
+                 origin: str = SITE_ORIGIN) -> DataFrame:
+    """Add the page rows of report lines to the stored traffic table; return all that it holds."""
     # Both outputs come from one parse of the lines, kept for the two writes.
-    lines = _report_lines(spark, data_dir)
     checked = traffic_report.check_report_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rows, rejected = traffic_report.split_checked(checked)
         _quarantine(spark, rejected, store, "traffic_report_lines")
-        resolved = tr.resolve_traffic_urls(rows, read_url_metadata(spark, data_dir), origin)
+        resolved = tr.resolve_traffic_urls(rows, url_metadata, origin)
         return upsert(spark, tr.traffic_rollup(resolved), f"{store}/traffic", tr.TRAFFIC_KEY, unique=True)
     finally:
         checked.unpersist()
@@ -151,6 +181,30 @@ def category_stats(spark: SparkSession, data_dir: str, store: str | None = None,
     return upsert(spark, stats, f"{store}/category_stats", reports.CATEGORY_KEY, unique=True)
 
 
+def category_report(spark: SparkSession, exports: str, report_files: str, responses: DataFrame, store: str,
+                    origin: str = SITE_ORIGIN) -> DataFrame:
+    """Load new raw files into the store, then report category statistics over everything stored so far.
+
+    ``exports`` holds the tracker's JSON-lines files, ``report_files`` one text file per page report, and
+    ``responses`` the saved article lookups.  Loading the same files again changes nothing.
+    """
+    events = load_events(spark, event_export.read_event_export(spark, exports, "json"), store)
+    lines = traffic_report.read_report_lines(spark, report_files)
+    traffic = load_traffic(spark, lines, url_responses.read_url_metadata(responses), store, origin)
+    return reports.category_stats(traffic, events).select(*reports.CATEGORY_STATS_COLUMNS)
+
+
+def title_coverage(spark: SparkSession, data_dir: str, origin: str = SITE_ORIGIN) -> DataFrame:
+    """Rows per article title in events, articles and traffic: titles that miss one drop out of the reports."""
+    return reports.title_coverage(site_event_rows(spark, data_dir), article_rows(spark, data_dir),
+                                  traffic_rollup(spark, data_dir, origin))
+
+
+def visit_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entrances, bounce rate, exit rate and time on page per article, from the publisher's own events."""
+    return visits.visit_metrics(site_event_rows(spark, data_dir))
+
+
 # ---------------------------------------------------------------- articles
 
 def _feed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -365,3 +419,24 @@ WITH counts AS (
 )
 SELECT title, list(value ORDER BY rn) AS top_values FROM ranked WHERE rn <= 3 GROUP BY title
 """
+
+PROJECT_CONFIGURED_FIELDS_SQL = """
+SELECT DISTINCT properties.title AS title, properties.distinct_id AS user_id, event, properties."time" AS "time",
+       properties.which AS click_target, properties."$browser" AS browser, properties."$os" AS os,
+       properties."$device" AS device_type
+FROM event_export WHERE properties.title <> ''
+"""
+
+VISIT_METRICS_SQL = f"""
+WITH e AS (SELECT title, user_id, event, "time" FROM ({SITE_EVENT_ROWS_SQL}) WHERE user_id <> '' AND "time" <> 0),
+     gaps AS (SELECT *, "time" - lag("time") OVER (PARTITION BY user_id ORDER BY "time") > 1800 AS opens FROM e),
+     numbered AS (SELECT *, count(*) FILTER (WHERE opens) OVER (PARTITION BY user_id ORDER BY "time") AS visit FROM gaps),
+     views AS (SELECT title, "time",
+                      row_number() OVER v AS place, count(*) OVER (PARTITION BY user_id, visit) AS size, lead("time") OVER v AS next
+               FROM numbered WHERE event IN ('Desktop PVs', 'Mobile PVs')
+               WINDOW v AS (PARTITION BY user_id, visit ORDER BY "time", title, event))
+SELECT title, count(*) AS views, count(*) FILTER (WHERE place = 1) AS entrances,
+       coalesce(count(*) FILTER (WHERE size = 1) / nullif(count(*) FILTER (WHERE place = 1), 0), 0) AS bounce_rate,
+       count(*) FILTER (WHERE place = size) / count(*) AS exit, coalesce(avg((next - "time") / 60), 0) AS avg_time_per_page
+FROM views GROUP BY title
+"""

@@ -6,7 +6,9 @@ properties are flattened to typed columns named for what they hold.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -68,3 +70,21 @@ def flatten_export(raw: DataFrame) -> DataFrame:
 
 def read_event_export(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     return flatten_export(load_event_export(spark, path, fmt))
+
+
+def field_list(lines: str) -> list[tuple[str, str]]:
+    """(source field, column name) pairs from text lines ``field,column``; blank lines are skipped."""
+    pairs = [line.strip().rsplit(",", 1) for line in lines.splitlines() if line.strip()]
+    return [(field.strip(), column.strip()) for field, column in pairs]
+
+
+def project_fields(raw: DataFrame, fields: list[tuple[str, str]]) -> DataFrame:
+    """Distinct rows of the configured fields, for records with a non-empty title.
+
+    A dot in a field leads into a struct.  Values and types are copied unchanged.
+    """
+    def source(field: str) -> Column:
+        outer, *inner = field.split(".")
+        return reduce(lambda column, name: column.getField(name), inner, F.col(f"`{outer}`"))
+
+    return raw.where(source("properties.title") != "").select(*[source(f).alias(c) for f, c in fields]).distinct()

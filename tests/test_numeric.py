@@ -67,6 +67,22 @@ def test_sampled_cosine_is_unbiased_and_never_invents_pairs(spark, data_root):
     assert strong and abs(float(np.mean(per_pair))) <= 0.05
 
 
+def test_sampled_cosine_spreads_no_more_than_its_variance(spark, data_root):
+    ratings = recommender.decayed_ratings(spark, f"{data_root}/sf0.01").checkpoint()
+    table = ratings.toPandas().pivot(index="user_id", columns="title", values="rating").fillna(0.0)
+    r, titles = table.to_numpy(), list(table.columns)
+    norm = np.maximum(np.sqrt((r * r).sum(axis=0)), 1e-300)
+    least = np.minimum(np.sqrt(10 * np.log(len(titles)) / 0.3), norm)
+    own = np.outer(norm, norm)
+    exact, variance = r.T @ r / own, (r * r).T @ (r * r) * (1 / (np.outer(least, least) * own) - 1 / own ** 2)
+    found = np.zeros_like(exact)
+    place = {t: i for i, t in enumerate(titles)}
+    for row in similarity.item_cosine_sampled(ratings).collect():
+        found[place[row.title], place[row.other_title]] = row.similarity
+    pairs = np.triu(exact > 0, 1)
+    assert pairs.sum() >= 100 and ((found - exact)[pairs] ** 2).mean() <= 3 * variance[pairs].mean()
+
+
 @pytest.fixture(params=["gram", "distributed"])
 def solver(request, monkeypatch):
     from pressbox.operators import factorize
