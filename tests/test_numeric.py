@@ -71,7 +71,7 @@ def test_sampled_cosine_spreads_no_more_than_its_variance(spark, data_root):
     ratings = recommender.decayed_ratings(spark, f"{data_root}/sf0.01").checkpoint()
     table = ratings.toPandas().pivot(index="user_id", columns="title", values="rating").fillna(0.0)
     r, titles = table.to_numpy(), list(table.columns)
-    norm = np.maximum(np.sqrt((r * r).sum(axis=0)), 1e-300)
+    norm = np.maximum(np.sqrt((r * r).sum(axis=0)), 1e-9)
     least = np.minimum(np.sqrt(10 * np.log(len(titles)) / 0.3), norm)
     own = np.outer(norm, norm)
     exact, variance = r.T @ r / own, (r * r).T @ (r * r) * (1 / (np.outer(least, least) * own) - 1 / own ** 2)
