@@ -1,12 +1,12 @@
 """Near-duplicate embeddings by product quantisation with exact reranking.
 
 Unit vectors are kept in inverted lists by their nearest coarse centre; their residuals are coded
-by the nearest codeword in each of several subspaces.  A partner lies in another list only if it is
-across the plane between two centres, so a vector searches all lists whose plane it is near; how near
-follows from the length of a difference and the number of dimensions it spreads over.  In a
-list, table lookups give the distance from the exact vector to each coded one; adding the code's known
-error gives a bound that no linked pair exceeds, and what passes is compared by exact cosine in
-double precision.
+by the nearest codeword in each of several subspaces.  Partners in two lists lie on either side of the
+plane between the centres, and their distances to it add up to at most their own distance.  So one of them
+is within half the linking radius of the plane: a vector searches all lists whose plane is that near, and
+each pair is met from at least one side.  In a list, table lookups give the distance from the exact vector
+to each coded one; adding the code's known error gives a bound that no linked pair exceeds, and
+what passes is compared by exact cosine in double precision.  So no pair is missed.
 """
 
 from __future__ import annotations
@@ -32,9 +32,6 @@ FIT_LIMIT = 20_000
 #: Vectors on each side of a compared pair of blocks.
 BLOCK = 1024
 
-#: How far beyond a plane partners are looked for, in standard deviations of a difference's part across it.
-REACH = 3.2
-
 SUBSPACES = 8
 CODEWORDS = 256
 
@@ -75,12 +72,11 @@ class Quantiser:
         return home, codes.astype(np.uint8), np.sqrt(((residuals - coded) ** 2).sum(axis=1))
 
     def probes(self, points: np.ndarray, home: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of point and list where partners within ``radius`` are looked for."""
-        reach = radius * min(1.0, REACH / points.shape[1] ** 0.5)
+        """Pairs of point and list, the own one included, whose plane is within half of ``radius``; ordered by point."""
         squares = (self.centres ** 2).sum(axis=1) - 2 * points @ self.centres.T
-        beyond = (squares - squares[np.arange(len(points)), home][:, None]) / (2 * self.gaps[home])
-        beyond[np.arange(len(points)), home] = 0
-        return np.nonzero(beyond <= reach)
+        # The difference of the squared distances is twice the gap times the distance to the plane.
+        near = squares - squares[np.arange(len(points)), home][:, None] <= radius * self.gaps[home] + 1e-9
+        return np.nonzero(near)
 
     def distances(self, points: np.ndarray, place: int, codes: np.ndarray) -> np.ndarray:
         """Distance of each point to each coded vector of list ``place``, from one table per subspace."""
@@ -127,7 +123,7 @@ def embedding_links(vectors: DataFrame, similarity: float = SIMILARITY, id_colum
     One row per input row: the id; ``n_links``, other rows linked directly; ``component_id``, the smallest id that
     links reach; ``kept``, whether that is its own.  Equal vectors are compared once for all their rows.  Within a
     compared pair of blocks links are counted and reduced to one row per vector, so a large group of near copies
-    yields no list of its pairs.  The search can miss a pair whose difference points straight at another centre.  Vectors that are null, empty, zero or hold null or non-finite components
+    yields no list of its pairs.  Vectors that are null, empty, zero or hold null or non-finite components
     link with nothing.  All others must have the same length.  Ids must be numbers.
     """
     spark = vectors.sparkSession
@@ -162,21 +158,23 @@ def embedding_links(vectors: DataFrame, similarity: float = SIMILARITY, id_colum
                 point, searched = model.probes(units, home, radius)
                 take = np.concatenate([np.arange(len(good)), point])
                 side = np.repeat([0, 1], [len(good), len(point)])
+                lists_of = np.split(searched.astype(np.int32), np.cumsum(np.bincount(point, minlength=len(good)))[:-1])
                 chosen = part.take(pa.array(good[take]))
                 yield pa.RecordBatch.from_arrays([
                     pa.array(np.concatenate([home, searched]).astype(np.int32)), pa.array(side.astype(np.int32)),
                     chosen.column("node"), chosen.column("copies"), pa.array([raw[g] for g in take], pa.binary()),
-                    pa.array([c.tobytes() for c in codes[take]], pa.binary()), pa.array(error[take])],
-                    ["list", "side", "node", "copies", "raw", "code", "error"])
+                    pa.array([c.tobytes() for c in codes[take]], pa.binary()), pa.array(error[take]), pa.array(home[take].astype(np.int32)),
+                    pa.array([x.tobytes() for x in lists_of] + [b""] * len(point), pa.binary())],
+                    ["list", "side", "node", "copies", "raw", "code", "error", "home", "searched"])
 
     placed = stored(classes.mapInArrow(
-        place, "list int, side int, node bigint, copies bigint, raw binary, code binary, error double"), "vector-lists")
+        place, "list int, side int, node bigint, copies bigint, raw binary, code binary, error double, home int, searched binary"), "vector-lists")
     # Both sides of a long list are cut into blocks, and each block meets every block of the other side.
     sizes = placed.groupBy("list").agg(*(F.ceil(F.sum((F.col("side") == s).cast("int")) / BLOCK).cast("int").alias(f"blocks{s}") for s in (0, 1)))
     block = lambda s: F.pmod(F.xxhash64("node"), F.col(f"blocks{s}")).cast("int")
     every = lambda s: F.explode(F.sequence(F.lit(0), F.col(f"blocks{s}") - 1))
     spread = placed.join(F.broadcast(sizes), "list").where("blocks0 > 0 and blocks1 > 0")
-    columns = ["list", "side", "node", "copies", "raw", "code", "error"]
+    columns = ["list", "side", "node", "copies", "raw", "code", "error", "home", "searched"]
     pairs = (spread.where("side = 0").select(*columns, block(0).alias("members"), every(1).alias("searchers"))
              .unionByName(spread.where("side = 1").select(*columns, block(1).alias("searchers"), every(0).alias("members"))))
 
@@ -197,7 +195,12 @@ def embedding_links(vectors: DataFrame, similarity: float = SIMILARITY, id_colum
             left.append(s[linked])
             right.append(m[linked])
         left, right = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (left, right))
-        links = np.bincount(left, weights=copies[right], minlength=len(side)).astype(np.int64)
+        # A member that searches the other's list counts the link there; for all others it is counted here.
+        home, searched = table["home"].to_numpy().astype(np.int64), table["searched"].to_pylist()
+        both = np.repeat(np.arange(len(side)), [len(x) // 4 for x in searched]) * len(model.centres) + np.frombuffer(b"".join(searched), np.int32)
+        once = ~np.isin(right * len(model.centres) + home[left], both)
+        links = (np.bincount(left, weights=copies[right], minlength=len(side))
+                 + np.bincount(right[once], weights=copies[left[once]], minlength=len(side))).astype(np.int64)
         touched = np.union1d(left, right)
         roots = _roots(left, right, len(side))[touched]
         return pa.table({"a": nodes[touched], "b": nodes[roots], "links": links[touched]})

@@ -137,6 +137,23 @@ def reachable(links, count):
     return roots
 
 
+@pytest.mark.parametrize("rank", [4, 16])
+def test_embedding_links_in_few_directions(spark, rank):
+    # Made-up vectors of 64 dimensions whose differences lie in a few of them.
+    draw = np.random.default_rng(rank)
+    points = np.repeat(draw.normal(size=(250, rank)), 8, axis=0)
+    points = (points + draw.normal(size=points.shape) * 0.2) @ np.linalg.qr(draw.normal(size=(64, rank)))[0].T
+    unit = points / np.linalg.norm(points, axis=1)[:, None]
+    frame = spark.createDataFrame(list(enumerate(points.tolist())), "vec_id bigint, embedding array<double>")
+    rows = {r.vec_id: r for r in embedding_links(frame).collect()}
+    linked = unit @ unit.T >= 0.95
+    roots = np.arange(len(unit))
+    while (roots != (least := np.where(linked, roots, len(unit)).min(axis=1))).any():
+        roots = least
+    assert [rows[i].n_links for i in range(len(unit))] == (linked.sum(axis=1) - 1).tolist()
+    assert [rows[i].component_id for i in range(len(unit))] == roots.tolist()
+
+
 def test_embedding_links_equal_brute_force(spark):
     draw = np.random.default_rng(5)
     centre = draw.normal(size=(40, 16))
