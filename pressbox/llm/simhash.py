@@ -14,7 +14,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pressbox.functions.shipping import ship_by_value
@@ -120,14 +120,15 @@ def simhash_components(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, id_c
     smallest id that links reach, its own included.  Documents of equal fingerprint are one
     node, so a large group of copies costs one comparison.  Texts with fewer words than a
     shingle are one shingle; null and empty texts have fingerprint zero and are linked like
-    others; rows with a null id take the component of their fingerprint but never name one.
-    Ids must be numbers.
+    others.  Only fingerprints link: rows that share an id can be in different groups, and rows with a
+    null id link like others but name a component only if no row of it has an id.
     """
     found = stored(simhash_fingerprints(docs, shingle_words, id_column, text_column), "simhash")
-    prints = found.groupBy("fingerprint").agg(F.min("id").alias("node")).where("node is not null")
-    groups = connected_components(near_fingerprints(prints))
-    labels = prints.join(groups, "node", "left").select(
-        "fingerprint", F.coalesce("component", "node").alias("component_id"))
+    prints = found.groupBy("fingerprint").agg(F.min("id").alias("least"))
+    groups = connected_components(near_fingerprints(prints.select("fingerprint", F.col("fingerprint").alias("node"))))
+    linked = prints.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    names = linked.where("component is not null").groupBy("component").agg(F.min("least").alias("name"))
+    labels = linked.join(names, "component", "left").select("fingerprint", F.coalesce("name", "least").alias("component_id"))
     return found.join(labels, "fingerprint", "left").select(
         F.col("id").alias(id_column), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
@@ -136,12 +137,11 @@ def keep_one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, id_col
                      text_column: str = "text") -> DataFrame:
     """One document of each group of near-duplicates, the one of smallest id, with all its columns.
 
-    Rows that repeat an id count as one document, of which the row of smallest text hash stays.
+    Among rows of the same id in a group, the one of smallest text hash stays; rows with a null id come last.
     """
-    groups = simhash_components(docs, shingle_words, id_column, text_column)
-    kept = groups.where(F.col(id_column) == F.col("component_id")).select(F.col(id_column).alias("_kept")).distinct()
-    columns = [F.col(f"_row.{c}").alias(c) for c in docs.columns]
-    rows = docs.select(F.col(id_column).alias("_kept"), F.xxhash64(text_column).alias("_hash"), F.struct("*").alias("_row"))
-    first = Window.partitionBy("_kept").orderBy("_hash")
-    return (rows.join(kept, "_kept", "left_semi").withColumn("_at", F.row_number().over(first))
-            .where("_at = 1").select(*columns))
+    row = F.struct(F.col(id_column).isNull().alias("unnamed"), F.col(id_column).alias("id"), F.xxhash64(text_column).alias("hash"))
+    groups = simhash_components(docs.select(row.alias("_key"), F.col(text_column).alias("_text")), shingle_words, "_key", "_text")
+    kept = groups.where("_key = component_id").select("_key").distinct()
+    # Rows of equal id and text are the same document.
+    rows = docs.select(row.alias("_key"), F.struct("*").alias("_row")).join(kept, "_key", "left_semi")
+    return rows.groupBy("_key").agg(F.first("_row").alias("_row")).select(*(F.col("_row")[c].alias(c) for c in docs.columns))

@@ -218,6 +218,17 @@ def test_simhash_groups_equal_brute_force(spark, docs, data_root, empty):
     assert simhash_components(empty).count() == 0
 
 
+def test_one_document_of_each_group_without_usable_ids(spark):
+    # Made-up documents: null ids, one id with two texts, and a text that is a copy of another's.
+    first, second, third, fourth = ("".join(f"{w}{i} " for i in range(30)) for w in ("red", "blue", "green", "grey"))
+    rows = [(None, first), (None, first), (None, second), (7, second), (5, third), (5, fourth), (6, third), (6, fourth), (5, third)]
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    kept = sorted((r.text, r.doc_id) for r in keep_one_of_each(frame).collect())
+    assert kept == sorted([(first, None), (second, 7), (third, 5), (fourth, 5)])
+    groups = {(r.doc_id, r.component_id) for r in simhash_components(frame).collect()}
+    assert groups == {(None, None), (None, 7), (7, 7), (5, 5), (6, 5)}
+
+
 def test_near_fingerprints_find_every_pair(spark):
     from pressbox.llm.simhash import near_fingerprints
 
