@@ -40,56 +40,72 @@ def token_estimate(text: Column) -> Column:
     return F.regexp_count(text, F.lit(r"[\p{L}\p{N}]+|[^\s\p{L}\p{N}]")).cast("bigint")
 
 
+def _openings(rows: DataFrame, budget: int) -> DataFrame:
+    """Per conversation (``key``), ``opened``: the turns that open a window, found by filling one after the other.
+
+    ``renewed`` is what a window opened at a turn holds after it; null where none may open.
+    """
+    def add(state: Column, turn: Column) -> Column:
+        filled = state["used"] + turn["tokens"]
+        opens = turn["renewed"].isNotNull() & (filled > budget)
+        return F.struct(F.when(opens, turn["renewed"]).otherwise(filled).alias("used"),
+                        F.when(opens, F.concat(state["opened"], F.array(turn["at"]))).otherwise(state["opened"]).alias("opened"))
+
+    empty = F.struct(F.lit(0).cast("bigint").alias("used"), F.array().cast("array<int>").alias("opened"))
+    turns = F.sort_array(F.collect_list(F.struct("at", "tokens", "renewed")))
+    return rows.groupBy("key").agg(turns.alias("turns")).select("key", F.aggregate("turns", empty, add, lambda s: s["opened"]).alias("opened"))
+
+
 def format_conversations(turns: DataFrame, budget: int = WINDOW_TOKENS, history: int = HISTORY_TOKENS) -> DataFrame:
     """Cut conversations (``conv_id``, ``turn``, ``role``, ``text``) into windows at turns.
 
     One row per window: ``conv_id``, ``window`` (from 0), ``formatted``, ``repeated_turns`` (how many turns at its
     beginning stood in an earlier window) and ``loss``, the character spans of the assistant texts to learn.
-    A running sum of tokens assigns turns to windows.  Later windows begin with the conversation's
-    system turn and up to HISTORY_TURNS turns of history; repeated turns are never in ``loss``, so each
-    assistant text is learned once.  A window exceeds the budget only if one turn alone
-    does; no turn is cut.
+    A window opens only when the next turn does not fit into the one before, so a conversation within the
+    budget is one window.  Later windows begin with the conversation's system turn and up to HISTORY_TURNS
+    turns of history, as far as they fit; repeated turns are never in ``loss``, so each assistant text is
+    learned once.  A window exceeds the budget only if the system turn and one other do; no turn is cut.
 
     Null roles and texts count as empty.  Rows with equal turn numbers are ordered by role and text, repeated
     rows are kept, and rows without a conversation id form one conversation.  Other columns are ignored.
     """
     text, role = F.coalesce("text", F.lit("")), F.coalesce("role", F.lit(""))
-    order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
+    order = Window.partitionBy("key").orderBy("turn", "role", "text")
     running = order.rowsBetween(Window.unboundedPreceding, 0)
-    rows = turns.select("conv_id", "turn", role.alias("role"), text.alias("text")).withColumns({
+    # A struct is never null, so turns without a conversation id meet in joins too.
+    rows = turns.select(F.struct("conv_id").alias("key"), "turn", role.alias("role"), text.alias("text")).withColumns({
         "at": F.row_number().over(order), "tokens": token_estimate(F.col("text")) + MARK_TOKENS,
         "head": F.concat(F.lit("<|turn|>"), F.replace(escaped(F.col("role")), F.lit("\n"), F.lit("\\n")), F.lit("\n")),
         "body": escaped(F.col("text"))})
-    rows = rows.select("conv_id", "turn", "role", "text", "at", "tokens", "head", "body",
+    rows = rows.select("key", "turn", "role", "text", "at", "tokens", "head", "body",
                        F.concat("head", "body", F.lit("<|end|>")).alias("marked"),
                        ((F.col("at") == 1) & (F.col("role") == "system")).alias("is_system"))
     system = lambda column: F.first(F.when(F.col("is_system"), F.col(column)), ignorenulls=True).over(running)
-    rows = rows.withColumns({"system": F.coalesce(system("marked"), F.lit("")), "system_tokens": F.coalesce(system("tokens"), F.lit(0)),
-                             "sum": F.sum(F.when(~F.col("is_system"), F.col("tokens")).otherwise(0)).over(running)})
-    # Turns of at most half the room, assigned by their running sum, never overfill a window; longer ones stand alone.
-    room = F.greatest(F.lit(2), F.lit(budget - history) - F.col("system_tokens"))
-    rows = rows.withColumn("long", F.col("tokens") * 2 > room).withColumn("longs", F.sum(F.col("long").cast("int")).over(running))
-    rows = rows.withColumn("span", F.struct(F.floor((F.col("sum") - 1) * 2 / room).alias("cell"), "longs", "long"))
+    rows = rows.withColumns({"system": F.coalesce(system("marked"), F.lit("")), "system_tokens": F.coalesce(system("tokens"), F.lit(0))})
+    # The history that a window opened at a turn would repeat, and the tokens it would then hold.
+    limit = F.least(F.lit(history), F.lit(budget) - F.col("system_tokens") - F.col("tokens"))
+    used, repeated, fits = F.lit(0), F.lit(0), {}
+    for k in range(1, HISTORY_TURNS + 1):
+        used = used + F.coalesce(F.lag(F.when(~F.col("is_system"), F.col("tokens")), k).over(order), F.lit(history + 1))
+        fits[f"fits{k}"] = used <= limit
+        repeated = F.when(used <= limit, used).otherwise(repeated)
     first = F.col("at") == F.when(F.col("system") != "", 2).otherwise(1)
-    rows = rows.withColumn("opens", ~F.col("is_system") & ~first & (F.col("span") != F.lag("span").over(order)))
+    renewed = F.when(~F.col("is_system") & ~first, F.col("system_tokens") + repeated + F.col("tokens"))
+    rows = rows.withColumns({**fits, "renewed": renewed})
+    rows = rows.join(_openings(rows, budget), "key").withColumn("opens", F.array_contains("opened", F.col("at"))).drop("opened")
     rows = rows.withColumn("window", F.sum(F.col("opens").cast("int")).over(running))
 
-    back = [F.lag(F.when(~F.col("is_system"), F.struct("marked", "tokens")), k).over(order) for k in range(1, HISTORY_TURNS + 1)]
-    rows = rows.withColumns({f"back{k}": b for k, b in enumerate(back, 1)})
-    used, past = F.lit(0), []
-    for k in range(1, HISTORY_TURNS + 1):
-        used = used + F.coalesce(F.col(f"back{k}.tokens"), F.lit(history + 1))
-        past.insert(0, F.when(F.col("opens") & (used <= history), F.col(f"back{k}.marked")))
+    past = [F.when(F.col("opens") & F.col(f"fits{k}"), F.lag("marked", k).over(order)) for k in range(HISTORY_TURNS, 0, -1)]
     rows = rows.withColumn("past", F.array_compact(F.array(F.when(F.col("opens") & (F.col("system") != ""), F.col("system")), *past)))
 
     # Where each text stands in its window: what is repeated, the turns before it, its own mark.
-    inside = Window.partitionBy("conv_id", "window").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    inside = Window.partitionBy("key", "window").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
     start = (F.first(F.char_length(F.array_join("past", ""))).over(inside) + F.sum(F.char_length("marked")).over(inside)
              - F.char_length("marked") + F.char_length("head"))
     spans = F.when(F.col("role") == "assistant", F.struct(start.cast("bigint").alias("start"), (start + F.char_length("body")).cast("bigint").alias("end")))
-    parts = rows.select("conv_id", "window", "at", "past", "marked", spans.alias("span"))
-    return parts.groupBy("conv_id", "window").agg(F.array_sort(F.collect_list(F.struct("at", "past", "marked", "span"))).alias("turns")).select(
-        "conv_id", "window",
+    parts = rows.select("key", "window", "at", "past", "marked", spans.alias("span"))
+    return parts.groupBy("key", "window").agg(F.array_sort(F.collect_list(F.struct("at", "past", "marked", "span"))).alias("turns")).select(
+        "key.conv_id", "window",
         F.concat(F.array_join(F.col("turns")[0]["past"], ""), F.array_join("turns.marked", "")).alias("formatted"),
         F.size(F.col("turns")[0]["past"]).alias("repeated_turns"), F.array_compact("turns.span").alias("loss"))
 

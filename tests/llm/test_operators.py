@@ -120,6 +120,16 @@ def test_conversations_read_back(spark):
         assert (r.loss_chars, r.loss_sha256) == (len(learned), hashlib.sha256(learned.encode()).hexdigest())
 
 
+def test_windows_are_filled_to_the_budget(spark):
+    # Made-up turns of so many words; each takes four more tokens for its marks.
+    sizes = {1: [500, 500], 2: [1000, 1040], 3: [1000, 1041], 4: [2040, 100, 100, 1900, 10], None: [900, 900, 200]}
+    rows = [(c, i, "assistant" if i % 2 else "user", "w " * n) for c, turns in sizes.items() for i, n in enumerate(turns)]
+    found = {}
+    for r in format_conversations(spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string")).collect():
+        found.setdefault(r.conv_id, {})[r.window] = (r.formatted.count("<|turn|>") - r.repeated_turns, r.repeated_turns)
+    assert found == {1: {0: (2, 0)}, 2: {0: (2, 0)}, 3: {0: (1, 0), 1: (1, 0)}, 4: {0: (1, 0), 1: (2, 0), 2: (2, 1)}, None: {0: (3, 0)}}
+
+
 def test_escapes_are_reversible(spark):
     from itertools import product
 
