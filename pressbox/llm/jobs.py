@@ -11,6 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pressbox.llm.alignment import aligned_tokens
+from pressbox.llm.collocations import collocations
 from pressbox.llm.embeddings import embedding_links
 from pressbox.llm.packing import pack_documents
 from pressbox.llm.piece_lattice import encode_pieces
@@ -21,6 +23,7 @@ from pressbox.llm.shards import balanced_shards
 from pressbox.llm.simhash import simhash_components
 from pressbox.llm.token_counts import token_counts
 from pressbox.llm.toxicity import ToxicityModel, toxicity_scores
+from pressbox.llm.wrappers import main_texts
 from pressbox.sources.tables import read_table
 
 #: Most labelled documents that a classifier is fitted on.
@@ -87,3 +90,21 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     sample = labelled_documents(docs, read_table(spark, data_dir, "labels"), "quality", FIT_LIMIT, 4, 2)
     return quality_scores(docs, sample).select(
         "doc_id", (id_remainder("doc_id", 4) == 2).alias("held_out"), "score", (F.col("score") >= ACCEPTED).cast("int").alias("predicted"))
+
+
+def document_token_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece vocabulary match in every document, with a digest in place of the groups."""
+    found = aligned_tokens(read_table(spark, data_dir, "documents"), _tokenizer(tokenizer_dir, "byte_bpe_50k.json"),
+                           _tokenizer(tokenizer_dir, "piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page and its length."""
+    return main_texts(read_table(spark, data_dir, "pages")).withColumn("n_chars", F.char_length("text").cast("bigint"))
+
+
+def language_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two or three words of each language."""
+    return collocations(read_table(spark, data_dir, "documents"))
