@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -54,6 +55,18 @@ def _runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """Distinct values in order."""
+    values = np.sort(values)
+    return values[np.diff(values, prepend=values[:1] - 1) != 0]
+
+
+def _lists(found: list[list[int]]) -> pa.ListArray:
+    """Lists of token ids as an Arrow column."""
+    ends = np.concatenate([[0], np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.fromiter(chain.from_iterable(found), np.int32, int(ends[-1]))))
+
+
 def _joined(values: pa.Array, offsets: np.ndarray, separator: str) -> pa.Array:
     """Texts of consecutive runs, joined."""
     return pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values), separator)
@@ -96,8 +109,8 @@ class TokenAligner:
     def learn(self, words: list[str]) -> None:
         """Align new words, each as it stands after a space."""
         spaced = [" " + w for w in words]
-        left = pa.array([e.ids for e in self.left.encode_batch_fast(spaced, add_special_tokens=False)], pa.list_(pa.int32()))
-        right = pa.array(self.right.encode(words, num_threads=1), pa.list_(pa.int32()))
+        left = _lists([e.ids for e in self.left.encode_batch_fast(spaced, add_special_tokens=False)])
+        right = _lists(self.right.encode(words, num_threads=1))
         whole = pa.array(spaced, pa.string()).cast(pa.binary())
         valid = np.ones(len(words), bool)
         for side, pieces in ((left, self.left_bytes), (right, self.right_bytes)):
@@ -145,7 +158,7 @@ class TokenAligner:
         words = [[" " + w[1], *w[2:]] if len(w) > 1 and not w[0] else w for w in words]
         new = set().union(*words).difference(self.known)
         if new:
-            self.learn(sorted(new))
+            self.learn(list(new))
         numbers = np.array([self.known[w] for part in words for w in part], np.int64)
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         whole = _sums(self.values["valid"][numbers], lengths) == lengths
@@ -154,10 +167,10 @@ class TokenAligner:
     def pairs(self, texts: list[str]) -> np.ndarray:
         """The linked pairs of each text, each once a text."""
         numbers, lengths = self.words_of(texts)
-        held = np.unique(np.repeat(np.arange(len(texts)), lengths) << 32 | numbers)
+        held = _distinct(np.repeat(np.arange(len(texts)), lengths) << 32 | numbers)
         text, word = held >> 32, held & 0xFFFFFFFF
         links = self.values["n_links"][word]
-        return np.unique(np.repeat(text, links) << 32 | self.codes[_runs(self.first_link[word], links)]) & 0xFFFFFFFF
+        return _distinct(np.repeat(text, links) << 32 | self.codes[_runs(self.first_link[word], links)]) & 0xFFFFFFFF
 
 
 def _files(byte_path: str, piece_path: str) -> tuple[str, bytes]:
