@@ -12,7 +12,7 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -36,3 +36,10 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the checkpoint folder."""
     stamp = time.strftime("%Y%m%d-%H%M%S", time.gmtime())
     return f"{checkpoint_root(spark)}/pressbox/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
+
+
+def write_through(table: DataFrame, job: str) -> DataFrame:
+    """Write ``table`` to a fresh folder of ``job`` and read it back: computed once, and safe from lost executors."""
+    path = new_run_folder(table.sparkSession, job)
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)

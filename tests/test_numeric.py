@@ -1,10 +1,11 @@
 """Factorizations and similarities against NumPy on small matrices and the sample tables."""
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from pressbox.operators import lsa, recommend, similarity
+from pressbox.operators import lsa, recommend, similarity, spectral
 from pressbox.plans import recommender, text
 from tests.test_small_cases import RATINGS
 
@@ -34,15 +35,27 @@ def test_item_factors_match_numpy_svd(spark):
         assert got[t] == pytest.approx(want[i], abs=1e-9)
 
 
-def test_item_factors_distributed_solver_matches_numpy(spark, monkeypatch):
-    from pressbox.operators import factorize
+@pytest.mark.parametrize("width, most", [(1024, 3072), (64, 192)])
+def test_leading_vectors_match_numpy_over_several_blocks(spark, width, most):
+    draw = np.random.default_rng(4)
+    a = np.zeros((2300, 1300))
+    np.add.at(a, (draw.integers(0, 2300, 30_000), draw.zipf(1.4, 30_000) % 1200), draw.random(30_000))
+    i, j = np.nonzero(a)
+    entries = spark.createDataFrame(pd.DataFrame({"row_idx": i, "col_idx": j, "value": a[i, j]}))
+    singular, vectors = spectral.leading_vectors(spectral.tiles_of(entries).checkpoint(), 1300, 8, width, most)
+    _, want, v = np.linalg.svd(a, full_matrices=False)
+    assert singular == pytest.approx(want[:8], rel=1e-9)
+    found = np.zeros((1300, 8))
+    for row in spectral.factor_rows(vectors).collect():
+        found[row.idx] = row.loadings
+    assert np.abs((found * v[:8].T).sum(axis=0)) == pytest.approx(np.ones(8), abs=1e-8)
 
-    monkeypatch.setattr(factorize, "LOCAL_GRAM_LIMIT", 1)
-    df = spark.createDataFrame(RATINGS, "user_id string, title string, rating double")
-    got = {r.title: np.array(r.factors) for r in recommend.item_factors(df, k=2).collect()}
-    want = _reference_factors(_dense(RATINGS, ["u1", "u2", "u3"], ["a", "b", "c"]), 2)
-    for i, t in enumerate("abc"):
-        assert got[t] == pytest.approx(want[i], abs=1e-6)
+
+def test_singular_values_beyond_the_rank_are_zero(spark):
+    df = spark.createDataFrame([("u1", "a", 1.0), ("u2", "a", 2.0), ("u1", "b", 2.0), ("u2", "b", 4.0), ("u3", "c", 0.0)],
+                               "user_id string, title string, rating double")
+    found = {r.title: r.factors for r in recommend.item_factors(df, k=3).collect()}
+    assert sorted(found) == ["a", "b"] and found["a"] == pytest.approx([1, 0, 0]) and found["b"] == pytest.approx([1, 0, 0])
 
 
 def test_full_rank_latent_similarity_equals_exact_cosine(spark):
@@ -83,16 +96,7 @@ def test_sampled_cosine_spreads_no_more_than_its_variance(spark, data_root):
     assert pairs.sum() >= 100 and ((found - exact)[pairs] ** 2).mean() <= 3 * variance[pairs].mean()
 
 
-@pytest.fixture(params=["gram", "distributed"])
-def solver(request, monkeypatch):
-    from pressbox.operators import factorize
-
-    if request.param == "distributed":
-        monkeypatch.setattr(factorize, "LOCAL_GRAM_LIMIT", 1)
-    return request.param
-
-
-def test_lsa_matches_numpy(spark, solver):
+def test_lsa_matches_numpy(spark):
     weights = spark.createDataFrame(
         [(1, "x", 1.0), (1, "y", 2.0), (2, "y", 1.0), (2, "z", 3.0), (3, "x", 0.5), (3, "z", 1.0), (4, "w", 2.0)],
         "doc_id bigint, term string, tfidf double")

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pressbox.functions.json import is_single_object
-from pressbox.operators import enrich, lsa, reports
+from pressbox.operators import enrich, lsa, reports, spectral
 from pressbox.operators.logs import EVENT_LOG_COLUMNS, EVENT_LOG_SCHEMA, by_product
 from pressbox.plans import reporting
 from pressbox.sinks.snapshots import upsert
@@ -66,10 +66,11 @@ def test_ties_of_concept_weights_ignore_rounding(spark):
 
 
 def test_rows_that_are_zero_but_for_rounding_are_dropped(spark):
-    from pressbox.operators.factorize import scaled_unit_rows
-
-    kept = scaled_unit_rows(spark, np.array([[1.0, 0.0], [1e-15, 1e-16], [0.0, 0.5]]), np.array([3.0, 1.0]))
-    assert kept.col_idx.tolist() == [0, 2]
+    block = np.zeros((spectral.BLOCK, 2))
+    block[[0, 1, 2]] = [[1.0, 0.0], [1e-15, 1e-16], [0.0, 0.5]]
+    factor = spectral.Factor(spark.createDataFrame([(0, bytearray(block.tobytes()))], "b int, x binary"), 2)
+    kept = spectral.unit_rows(factor, np.array([3.0, 1.0]), 3.0 * spectral.ZERO).collect()
+    assert [(r.idx, r.loadings) for r in kept] == [(0, [1.0, 0.0]), (2, [0.0, 1.0])]
 
 
 def test_address_ranges_nested_tied_and_missed(spark):
