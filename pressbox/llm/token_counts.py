@@ -116,7 +116,9 @@ class TokenCounter:
         self.cut = re.compile(r"(?<=\S) (?=\S)")
         special = "|".join(map(re.escape, sorted(self.merger.special, key=len, reverse=True)))
         self.special = re.compile(f"({special})") if special else None
+        #: Tokens of chunks after a space, and of chunks that begin a text.
         self.known: dict[str, int] = {}
+        self.bare: dict[str, int] = {"": 0}
 
     def chunks(self, text: str) -> list[str]:
         """Chunks counted alike everywhere; a leading space is left out of all but the first."""
@@ -135,8 +137,8 @@ class TokenCounter:
 
     def count(self, texts: list[str]) -> list[int]:
         """Tokens of each text."""
-        if len(self.known) > REMEMBERED:
-            self.known = {}
+        if len(self.known) + len(self.bare) > REMEMBERED:
+            self.known, self.bare = {}, {"": 0}
         added, segments, owner = [0] * len(texts), [], []
         for i, text in enumerate(texts):
             parts = self.special.split(text) if self.special and self.special.search(text) else [text]
@@ -144,19 +146,16 @@ class TokenCounter:
             segments += parts[::2]
             owner += [i] * len(parts[::2])
         cut = [self.chunks(s) for s in segments]
-        # The first chunk has no space before it and is looked up under a mark of its own.
-        first = ["\0" + c[0] for c in cut]
+        # The first chunk has no space before it and counts for itself.
+        bare = {c[0] for c in cut}.difference(self.bare)
         rest = set().union(*[c[1:] for c in cut]).difference(self.known)
-        bare = set(first).difference(self.known)
-        if rest or bare:
-            bare.discard("\0")
-            self.known["\0"] = 0
-            new = [*bare, *rest]
-            if new:
-                self.known.update(zip(new, self.learn([c[1:] for c in bare] + [" " + c for c in rest])))
+        if bare or rest:
+            learnt = self.learn([*bare, *(" " + c for c in rest)])
+            self.bare.update(zip(bare, learnt))
+            self.known.update(zip(rest, learnt[len(bare):]))
         look = self.known.__getitem__
-        for i, start, c in zip(owner, first, cut):
-            added[i] += look(start) + sum(map(look, c[1:]))
+        for i, c in zip(owner, cut):
+            added[i] += self.bare[c[0]] + sum(map(look, c[1:]))
         return added
 
 
