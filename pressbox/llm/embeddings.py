@@ -61,7 +61,9 @@ class Quantiser:
         residuals = points - self.centres[nearest(points, self.centres)]
         self.cuts = np.linspace(0, points.shape[1], min(SUBSPACES, points.shape[1]) + 1).astype(int)
         self.books = [k_means(residuals[:, a:b], CODEWORDS) for a, b in zip(self.cuts, self.cuts[1:])]
-        self.gaps = np.sqrt(np.maximum(((self.centres[:, None] - self.centres[None]) ** 2).sum(axis=2), 1e-12))
+        # Distances between the centres, rounded up so that no list is missed.
+        squares = (self.centres ** 2).sum(axis=1)
+        self.gaps = np.sqrt(np.maximum(squares[:, None] + squares - 2 * self.centres @ self.centres.T, 0)) + 1e-7
 
     def code(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """List, subspace codes and coding error of each point."""
@@ -124,13 +126,13 @@ def embedding_links(vectors: DataFrame, similarity: float = SIMILARITY, id_colum
     links reach; ``kept``, whether that is its own.  Equal vectors are compared once for all their rows.  Within a
     compared pair of blocks links are counted and reduced to one row per vector, so a large group of near copies
     yields no list of its pairs.  Vectors that are null, empty, zero or hold null or non-finite components
-    link with nothing.  All others must have the same length.  Ids must be numbers.
+    link with nothing, nor do rows without an id.  All other vectors must have the same length.  Ids must be numbers.
     """
     spark = vectors.sparkSession
     radius = float(np.sqrt(2 - 2 * similarity))
     rows = vectors.select(F.col(id_column).alias("id"), F.col(vector_column).alias("vector"))
-    classes = stored(rows.groupBy("vector").agg(F.min("id").alias("node"), F.count("*").alias("copies")), "vector-classes")
-    sample = classes.where("node is not null").orderBy(F.xxhash64("node")).limit(FIT_LIMIT).select("vector").toArrow()
+    classes = stored(rows.where("id is not null").groupBy("vector").agg(F.min("id").alias("node"), F.count("*").alias("copies")), "vector-classes")
+    sample = classes.orderBy(F.xxhash64("node")).limit(FIT_LIMIT).select("vector").toArrow()
     _, points = unit_vectors(sample["vector"].combine_chunks()) if sample.num_rows else (None, np.zeros((0, 0)))
     if not len(points):
         return rows.select(F.col("id").alias(id_column), F.lit(0).cast("bigint").alias("n_links"), F.col("id").alias("component_id"),
@@ -211,8 +213,8 @@ def embedding_links(vectors: DataFrame, similarity: float = SIMILARITY, id_colum
     nodes = (classes.join(counted, classes["node"] == counted["a"], "left").drop("a").join(groups, "node", "left")
              .select("vector", "node", "copies", "links", "component"))
     # Rows of unusable vectors stand alone, however many share the same value.
-    usable = F.exists("vector", lambda x: x != 0) & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    usable = F.col("id").isNotNull() & F.exists("vector", lambda x: x != 0) & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     joined = rows.where(usable).join(nodes, "vector").select(
         "id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "node").alias("component_id"))
     alone = rows.where(~F.coalesce(usable, F.lit(False))).select("id", F.lit(0).cast("bigint").alias("n_links"), F.col("id").alias("component_id"))
-    return joined.unionByName(alone).select(F.col("id").alias(id_column), "n_links", "component_id", (F.col("id") == F.col("component_id")).alias("kept"))
+    return joined.unionByName(alone).select(F.col("id").alias(id_column), "n_links", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))

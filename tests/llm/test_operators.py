@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 import re
 import zlib
 from collections import Counter
@@ -54,6 +55,17 @@ def test_token_counts_equal_the_library(docs, empty):
     assert token_counts(empty, tokenizer("byte_bpe_50k.json")).count() == 0
 
 
+def test_token_counts_with_control_characters_equal_the_library(spark):
+    from tokenizers import Tokenizer
+
+    draw, signs = random.Random(3), ["\0", "\x01", " ", "abc", "x", "\x1f", "\n", "é"]
+    texts = ["x \0abc", "abc", "\0abc", " abc"] + ["".join(draw.choices(signs, k=6)) for _ in range(500)]
+    library = Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").coalesce(1)
+    found = {r.doc_id: r.n_tokens for r in token_counts(frame, tokenizer("byte_bpe_50k.json")).collect()}
+    assert found == {i: len(library.encode(t, add_special_tokens=False).ids) for i, t in enumerate(texts)}
+
+
 def test_pieces_equal_the_library_and_decode(docs):
     from sentencepiece import SentencePieceProcessor
 
@@ -180,6 +192,14 @@ def test_embedding_links_equal_brute_force(spark):
         assert (rows[i].n_links, rows[i].component_id, rows[i].kept) == (counts[i], roots[i], roots[i] == i)
 
 
+def test_vectors_without_an_id_link_with_nothing(spark):
+    rows = [(None, [1.0, 0.0], "x"), (1, [1.0, 0.0], "x"), (2, [1.0, 0.1], "x"), (None, None, "x")]
+    frame = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, node string")
+    found = sorted(map(tuple, embedding_links(frame).collect()), key=str)
+    assert found == [(1, 1, 1, True), (2, 1, 1, False), (None, 0, None, True), (None, 0, None, True)]
+    assert embedding_links(frame.limit(0)).collect() == []
+
+
 def surface(text):
     words, seen, repeated = re.findall(WORD, text or ""), set(), 0
     for line in (text or "").split("\n"):
