@@ -1,23 +1,30 @@
-"""Keyed tables stored as immutable Parquet snapshots.
-
-A table is a folder of versions ``v000001``, ``v000002`` ...; each version is a
-complete copy written by one Spark job and is valid once Spark's ``_SUCCESS``
-marker exists.  An upsert reads the current version, keeps its rows whose key
-the batch does not repeat (a null-safe anti join), adds the batch, and writes
-the next version.  The version being read is never overwritten, a failed job
-leaves no marker and is ignored (the next write takes a number after it), and applying the same batch twice yields the
-same content, so reruns and restarts are harmless.  With a transactional
-table format the same operation is a ``MERGE INTO``.
+"""Stored tables as immutable Parquet versions.
+
+A table is a folder of versions ``v000001``, ``v000002`` ...  A version that is being read is never overwritten,
+a stopped write leaves no marker and is ignored (the next write takes a number after it), and applying
+the same batch twice yields the same content, so reruns and restarts are harmless.
+
+A keyed table is divided into buckets by the hash of its key.  An upsert reads and writes only the buckets that its
+batch touches; the version's ``manifest`` names for every bucket the folder that holds it now, which may belong to
+an earlier version.  The manifest is written last and makes the version valid.  With a transactional table format
+the same operation is a ``MERGE INTO``.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from pressbox.sinks.workspace import write_through
 
 _PREFIX = "v"
+_MANIFEST = "manifest"
+_BUCKET = "_bucket"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -40,8 +47,8 @@ def _versions(spark: SparkSession, table_path: str, complete: bool = True) -> li
     for status in fs.listStatus(jpath):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith(_PREFIX) and name[1:].isdigit():
-            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if not complete or fs.exists(marker):
+            marks = [jvm.org.apache.hadoop.fs.Path(status.getPath(), m) for m in ("_SUCCESS", f"{_MANIFEST}/_SUCCESS")]
+            if not complete or any(fs.exists(m) for m in marks):
                 found.append(int(name[1:]))
     return sorted(found)
 
@@ -62,8 +69,50 @@ def current_path(spark: SparkSession, table_path: str) -> str | None:
 
 
 def read_snapshot(spark: SparkSession, table_path: str) -> DataFrame | None:
+    """The newest content of a table, or None if it was never written."""
     path = current_path(spark, table_path)
-    return spark.read.parquet(path) if path else None
+    if path is None:
+        return None
+    manifest = _manifest(spark, path)
+    return _read_buckets(spark, table_path, manifest) if manifest else spark.read.parquet(path)
+
+
+class _Manifest(NamedTuple):
+    """Number of buckets, the table's columns, and the folder of each bucket that has rows."""
+
+    buckets: int
+    schema: StructType
+    folders: dict[int, str]
+
+
+def _manifest(spark: SparkSession, version_path: str) -> _Manifest | None:
+    path = f"{version_path}/{_MANIFEST}"
+    if not path_exists(spark, path):
+        return None
+    found = spark.read.schema(_MANIFEST_SCHEMA).parquet(path).collect()
+    return _Manifest(found[0].buckets, StructType.fromJson(json.loads(found[0].columns)), {r.bucket: r.folder for r in found if r.folder})
+
+
+_MANIFEST_SCHEMA = "buckets int, columns string, bucket int, folder string"
+
+
+def _read_buckets(spark: SparkSession, table_path: str, manifest: _Manifest, wanted: set[int] | None = None) -> DataFrame:
+    folders = [f"{table_path.rstrip('/')}/{folder}" for bucket, folder in sorted(manifest.folders.items()) if wanted is None or bucket in wanted]
+    return spark.read.schema(manifest.schema).parquet(*folders) if folders else spark.createDataFrame([], manifest.schema)
+
+
+def _write_buckets(spark: SparkSession, rows: DataFrame, table_path: str, buckets: int, kept: dict[int, str]) -> DataFrame:
+    """Write ``rows`` (with their bucket) as the next version, which keeps the buckets in ``kept`` where they are."""
+    version = _next_path(spark, table_path)
+    rows.repartition(buckets, _BUCKET).write.mode("errorifexists").partitionBy(_BUCKET).parquet(f"{version}/rows")
+    fs, folder = _fs(spark, f"{version}/rows")
+    names = [status.getPath().getName() for status in fs.listStatus(folder) if status.isDirectory()]
+    written = {int(name.partition("=")[2]): f"{version.rpartition('/')[2]}/rows/{name}" for name in names}
+    manifest = _Manifest(buckets, rows.drop(_BUCKET).schema, kept | written)
+    columns = manifest.schema.json()
+    entries = [(buckets, columns, None, None)] + [(buckets, columns, *entry) for entry in manifest.folders.items()]
+    spark.createDataFrame(entries, _MANIFEST_SCHEMA).coalesce(1).write.parquet(f"{version}/{_MANIFEST}")
+    return _read_buckets(spark, table_path, manifest)
 
 
 def one_row_per_key(df: DataFrame, keys: Sequence[str], prefer: Sequence[Column] | None = None) -> DataFrame:
@@ -100,22 +149,34 @@ def upsert(
     """
     if not unique:
         batch = one_row_per_key(batch, keys, prefer)
-    stored = read_snapshot(spark, table_path)
-    if stored is None:
-        merged = batch
-    elif newer:
-        stored = stored.select(*batch.columns).withColumn("_src", F.lit(0))
-        both = stored.unionByName(batch.withColumn("_src", F.lit(1)))
+    path = current_path(spark, table_path)
+    if path is None:
+        # As many buckets as the session has shuffle partitions, so each is one task's work.
+        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        return _write_buckets(spark, batch.withColumn(_BUCKET, _bucket(keys, buckets)), table_path, buckets, {})
+    manifest, whole = _manifest(spark, path), None
+    if manifest is None:  # a table that was written as a whole is divided now
+        whole = spark.read.parquet(path)
+        manifest = _Manifest(int(spark.conf.get("spark.sql.shuffle.partitions")), whole.schema, {})
+    # The batch is read twice: for its buckets, and for its rows.
+    batch = write_through(batch.select(*[F.col(f.name).cast(f.dataType) for f in manifest.schema]), "upsert-batch")
+    bucket = _bucket(keys, manifest.buckets)
+    touched = {row[0] for row in batch.select(bucket).distinct().collect()}
+    stored = _read_buckets(spark, table_path, manifest, touched) if whole is None else whole
+    if newer:
+        both = stored.withColumn("_src", F.lit(0)).unionByName(batch.withColumn("_src", F.lit(1)))
         order = [F.desc(c) for c in newer] + [F.desc("_src")]
         merged = one_row_per_key(both, keys, order).drop("_src")
     else:
-        stored = stored.select(*batch.columns)
         incoming = batch.select(*[F.col(k).alias(f"_k_{k}") for k in keys])
         cond = [stored[k].eqNullSafe(incoming[f"_k_{k}"]) for k in keys]
         merged = stored.join(incoming, cond, "left_anti").unionByName(batch)
-    target = _next_path(spark, table_path)
-    merged.write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
+    kept = {number: folder for number, folder in manifest.folders.items() if number not in touched}
+    return _write_buckets(spark, merged.withColumn(_BUCKET, bucket), table_path, manifest.buckets, kept)
+
+
+def _bucket(keys: Sequence[str], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
 
 
 def replace(spark: SparkSession, df: DataFrame, table_path: str, fmt: str = "parquet") -> DataFrame:

@@ -1,6 +1,7 @@
 """Stored tables after stopped writes and loads out of order, and strict parsers."""
 
 import datetime as dt
+import pathlib
 
 import numpy as np
 import pytest
@@ -91,3 +92,33 @@ def test_tag_report_by_period_counts_events_on_their_days(spark):
     periods = spark.createDataFrame([(day, day), (day, day + dt.timedelta(20))], "start_date date, end_date date")
     found = {r.end_date: r.top_cities for r in reports.tag_stats_by_period(articles, events, periods).collect()}
     assert found == {day: ["Rome"], day + dt.timedelta(20): ["Oslo", "Rome"]}
+
+
+def test_fields_of_any_length(spark):
+    from pressbox.sources import url_responses
+
+    path = "/" + 'a,b""' * 40_000
+    row = spark.createDataFrame([(f'"{path}","1,234",9',)], "line string").select(csv_fields(F.col("line")).alias("f")).first()
+    assert row.f == [path.replace('""', '"'), "1,234", "9"]
+    title = 'A \\"long\\" title ' * 8_000
+    responses = spark.createDataFrame([("u", '{"post": {"title": "' + title + '", "category": "News"}}')], "url string, response string")
+    row = url_responses.response_fields(responses).first()
+    assert len(row.title) > 100_000 and row.category == "News"
+
+
+def test_a_small_batch_rewrites_only_its_buckets(spark, scratch):
+    table = f"{scratch}/table"
+    rows = lambda ids, value: spark.createDataFrame([(i, value) for i in ids], "k bigint, v string")
+    upsert(spark, rows([*range(200), None], "old"), table, ["k"])
+    folders = lambda version: {p.name for p in pathlib.Path(table, version, "rows").glob("_bucket=*")}
+    assert len(folders("v000001")) == 8
+    found = upsert(spark, rows([7, 1000], "new"), table, ["k"])
+    assert 1 <= len(folders("v000002")) <= 2
+    values = {r.k: r.v for r in found.collect()}
+    assert found.count() == 202 and {k for k, v in values.items() if v == "new"} == {7, 1000} and None in values
+    found = upsert(spark, rows([None], "new"), table, ["k"])
+    assert found.count() == 202 and {r.k for r in found.where("v = 'new'").collect()} == {None, 7, 1000}
+    assert upsert(spark, rows([], "new"), table, ["k"]).count() == 202
+    rows([1, 2], "old").write.parquet(f"{scratch}/plain/v000001")
+    assert sorted(map(tuple, upsert(spark, rows([2], "new"), f"{scratch}/plain", ["k"]).collect())) == [(1, "old"), (2, "new")]
+    assert upsert(spark, rows([], "x"), f"{scratch}/empty", ["k"]).columns == ["k", "v"]
