@@ -134,8 +134,9 @@ class TokenAligner:
         bounds_a, bounds_b = (np.searchsorted(g, np.arange(len(cuts) + 1)) for g in (group_a, group_b))
         owner = word_a[bounds_a[:-1]]
         n_groups, n_links = np.bincount(owner, minlength=len(words)), np.bincount(owner[linked["group"].to_numpy()], minlength=len(words))
-        texts = pc.binary_join_element_wise(_joined(ids_a.cast(pa.string()), bounds_a, ","), _joined(ids_b.cast(pa.string()), bounds_b, ","), "|")
-        self.groups += _joined(texts, np.concatenate([[0], np.cumsum(n_groups)]), ";").to_pylist()
+        if self.counts is not None:  # the texts of the groups are only shown once the pairs are counted
+            texts = pc.binary_join_element_wise(_joined(ids_a.cast(pa.string()), bounds_a, ","), _joined(ids_b.cast(pa.string()), bounds_b, ","), "|")
+            self.groups += _joined(texts, np.concatenate([[0], np.cumsum(n_groups)]), ";").to_pylist()
         new = {"valid": valid, "n_a": np.bincount(word_a, minlength=len(words)), "n_b": np.bincount(word_b, minlength=len(words)),
                "n_groups": n_groups, "n_links": n_links, "n_best": np.zeros(len(words), np.int64), "count_sum": np.zeros(len(words), np.int64)}
         if self.counts is not None and len(self.counts[0]):
