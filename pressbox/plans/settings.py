@@ -8,3 +8,6 @@ SITE_ORIGIN = "https://www.dailyfolio.example"
 WINDOW_START = "2025-03-01"
 WINDOW_END = "2025-03-28"
 AS_OF = 1743206400
+
+# Name that pages append to their titles, as it reads without case, signs and spaces.
+SITE_NAME = "dailyfolio"
