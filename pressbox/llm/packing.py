@@ -1,15 +1,17 @@
-"""Packing documents into fixed windows at target proportions of their sources.
-
-Every source is a queue of tokens.  The windows are filled in rounds, one round a window:
-in a round each queue may send its share of the window, and what it could not send as whole tokens
-is carried over as a deficit to later rounds (deficit round-robin).  The tokens a queue has sent
-after any number of rounds have a closed form, so each task knows the deficits at its part of the queues
-without having seen the parts before it, and no window is left unfilled but the last.
+"""Packing whole documents into fixed windows at target proportions of their sources.
+
+Every source is a queue of documents.  The windows are filled in rounds, one round a window:
+in a round each queue may send its share of the window, as whole documents, and what it sent too much or
+too little is carried over to later rounds (deficit round-robin).  The round in which a document's turn comes has a
+closed form in the tokens before it in its queue, so every task places its documents without having seen those of
+others, and the deficits are carried across windows and partitions alike.  The documents are then laid end to end in
+the order of their rounds, so no window is left unfilled but the last.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -21,15 +23,16 @@ from pyspark.sql import functions as F
 from pressbox.functions.shipping import ship_by_value
 from pressbox.llm.storage import stored
 from pressbox.llm.utf8 import slices
+from pressbox.llm.workers import kept_by_worker
 
 ship_by_value(__name__)
 
 WINDOW_TOKENS = 4096
 
-#: Sources with a queue of their own, the largest ones; all smaller ones share one more queue.
-OWN_QUEUES = 63
+#: Rounds that are laid end to end by one task: 8 MB of packed ids.
+ROUNDS_AT_ONCE = 1024
 
-#: Word encodings that a task remembers before it starts afresh.
+#: Word encodings that a Python worker remembers before it starts afresh.
 REMEMBERED = 500_000
 
 #: A sign that stands alone between new words, which are encoded this many at a time.
@@ -82,12 +85,13 @@ def encoded_documents(docs: DataFrame, tokenizer_path: str, end_id: int, id_colu
     ``part`` is the task, ``at`` the tokens of the same source before the document in that task.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
-        definition = docs.sparkSession.sparkContext.broadcast(file.read())
+        definition, key = docs.sparkSession.sparkContext.broadcast(file.read()), uuid.uuid4().hex
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encoder, part, sent = WordEncoder(definition.value, end_id), TaskContext.get().partitionId(), {}
+        encoder = kept_by_worker(key, lambda: WordEncoder(definition.value, end_id))
+        part, sent = TaskContext.get().partitionId(), {}
         for batch in batches:
             for piece in slices(batch, "text"):
                 ids = encoder.encode(pc.fill_null(piece.column("text").cast(pa.binary()), b"").to_pylist())
@@ -107,79 +111,71 @@ def encoded_documents(docs: DataFrame, tokenizer_path: str, end_id: int, id_colu
     return rows.mapInArrow(run, f"id {kind}, source string, part int, at bigint, n bigint, ids binary")
 
 
-class Rounds:
-    """How many tokens each queue has sent after any round.
+def sending_curves(totals: list[int], weights: list[float]) -> list[list[tuple[float, float, float]]]:
+    """When each queue sends its tokens, as straight pieces.
 
-    ``totals`` are the queues' tokens and ``weights`` their target proportions.  When a queue runs dry,
-    the others share its part of the window in proportion to their weights.
+    ``totals`` are the queues' tokens and ``weights`` their target proportions.  A piece (tokens, clock, pace) says that
+    from the queue's token number ``tokens`` on, sent at ``clock`` tokens of all queues together, each further
+    token takes ``pace`` of them.  When a queue runs dry, the others share its part in proportion to their weights.
     """
-
-    def __init__(self, totals: list[int], weights: list[float], size: int):
-        self.size, self.totals = size, np.array(totals, np.float64)
-        self.count = int(-(-sum(totals) // size))
-        weight = np.maximum(np.array(weights, np.float64), 1e-12)
-        sent, clock = np.zeros(len(totals)), 0.0
-        clocks, amounts, rates = [], [], []
-        left = self.totals > 0
-        while left.any():
-            rate = np.where(left, weight, 0) / weight[left].sum()
-            spans = np.full(len(sent), np.inf)
-            spans[left] = (self.totals - sent)[left] / rate[left]
-            clocks.append(clock)
-            amounts.append(sent)
-            rates.append(rate)
-            first = spans.min()
-            done = left & (spans <= first * (1 + 1e-12))
-            sent = np.where(done, self.totals, sent + rate * first)
-            clock += first
-            left = left & ~done
-        self.clocks, self.amounts, self.rates = np.array(clocks), np.array(amounts), np.array(rates)
-
-    def sent(self, rounds: np.ndarray) -> np.ndarray:
-        """Whole tokens that each queue has sent before each of ``rounds`` (one row per round)."""
-        clock = rounds.astype(np.float64) * self.size
-        phase = np.maximum(np.searchsorted(self.clocks, clock, side="right") - 1, 0)
-        due = self.amounts[phase] + self.rates[phase] * (clock - self.clocks[phase])[:, None]
-        due = np.where((rounds >= self.count)[:, None], self.totals, np.minimum(due, self.totals))
-        return np.floor(due).astype(np.int64)
-
-    def round_of(self, queue: int, tokens: np.ndarray) -> np.ndarray:
-        """The round in which ``queue`` sends its token number ``tokens``."""
-        low, high = np.zeros(len(tokens), np.int64), np.full(len(tokens), self.count - 1)
-        while (low < high).any():
-            middle = (low + high + 1) // 2
-            before = self.sent(middle)[:, queue] <= tokens
-            low, high = np.where(before, middle, low), np.where(before, high, middle - 1)
-        return low
-
-
-def cut_pieces(rounds: Rounds, queue: np.ndarray, start: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Cut documents, given by queue, place in the queue and tokens, at rounds and windows.
-
-    Returns document number, tokens of it before the piece, length and place in the whole sequence of tokens.
+    weight, held = np.maximum(np.array(weights, np.float64), 1e-12), np.array(totals, np.float64)
+    curves: list[list[tuple[float, float, float]]] = [[] for _ in totals]
+    sent, clock, left = np.zeros(len(totals)), 0.0, held > 0
+    while left.any():
+        pace = weight[left].sum() / weight
+        for queue in np.flatnonzero(left):
+            curves[queue].append((float(sent[queue]), clock, float(pace[queue])))
+        spans = np.where(left, (held - sent) * pace, np.inf)
+        first = spans.min()
+        done = left & (spans <= first * (1 + 1e-12))
+        sent = np.where(done, held, np.where(left, sent + first / pace, sent))
+        clock, left = clock + float(first), left & ~done
+    return curves
+
+
+def queue_places(shares: DataFrame, proportions: dict[str, float]) -> DataFrame:
+    """Where each task's documents of a source begin in the source's queue, and when the source sends.
+
+    ``shares`` holds (source, part, n).  Every source with a proportion has a curve of its own.  All others send evenly over
+    the curve that they share, each at the pace of what it holds, so they too keep their proportions in every
+    window however many they are; ``scale`` stretches a source's tokens to that curve.  Sources start at different points of
+    their first document, or many small ones would all send at once.
     """
-    first, last = np.zeros(len(queue), np.int64), np.zeros(len(queue), np.int64)
-    for q in np.unique(queue):
-        mine = queue == q
-        first[mine], last[mine] = rounds.round_of(q, start[mine]), rounds.round_of(q, (start + count)[mine] - 1)
-    spans = last - first + 1
-    doc = np.repeat(np.arange(len(queue)), spans)
-    number = first[doc] + np.arange(len(doc)) - (np.cumsum(spans) - spans)[doc]
-    low, row = np.unique(number, return_inverse=True)
-    before, after = rounds.sent(low), rounds.sent(low + 1)
-    # Where each queue's tokens of a round begin in the whole sequence.
-    begins = before.sum(axis=1)[:, None] + np.cumsum(after - before, axis=1) - (after - before)
-    own = queue[doc]
-    a = np.maximum(start[doc], before[row, own])
-    b = np.minimum((start + count)[doc], after[row, own])
-    full = b > a
-    doc, a, b, place = doc[full], a[full], b[full], (begins[row, own] + a - before[row, own])[full]
-    cuts = (place + b - a - 1) // rounds.size - place // rounds.size + 1
-    piece = np.repeat(np.arange(len(doc)), cuts)
-    window = (place // rounds.size)[piece] + np.arange(len(piece)) - (np.cumsum(cuts) - cuts)[piece]
-    begin = np.maximum(place[piece], window * rounds.size)
-    end = np.minimum((place + b - a)[piece], (window + 1) * rounds.size)
-    return doc[piece], (a - start[doc])[piece] + begin - place[piece], end - begin, begin
+    spark = shares.sparkSession
+    named = F.col("source").isin(list(proportions)) if proportions else F.lit(False)
+    totals = shares.groupBy("source").agg(F.sum("n").alias("total"))
+    held = {row["queue"]: row["n"] for row in totals.groupBy(F.when(named, F.col("source")).alias("queue")).agg(F.sum("total").alias("n")).collect()}
+    everything, own = sum(held.values()), [source for source in held if source is not None]
+    # The named sources together keep what they hold, divided among them as asked.
+    asked, theirs = sum(proportions[source] for source in own) or 1.0, sum(held[source] for source in own)
+    queues = [*own, None]
+    curves = sending_curves([held.get(q, 0) for q in queues], [*[proportions[q] / asked * theirs for q in own], everything - theirs])
+    rows = [(queue, curve, held.get(queue, 0)) for queue, curve in zip(queues, curves)]
+    curve_table = F.broadcast(spark.createDataFrame(rows, "queue string, curve array<struct<tokens: double, clock: double, pace: double>>, held bigint"))
+    ahead = F.sum("n").over(Window.partitionBy("source").orderBy("part")) - F.col("n")
+    return (shares.withColumn("ahead", ahead).join(totals, "source").withColumn("_queue", F.when(named, F.col("source")))
+            .join(curve_table, F.col("_queue").eqNullSafe(F.col("queue")))
+            .select("source", "part", "ahead", "curve", (F.col("held") / F.col("total")).alias("scale"),
+                    (F.pmod(F.xxhash64("source"), F.lit(1 << 20)) / (1 << 20)).alias("phase")))
+
+
+def with_rounds(encoded: DataFrame, places: DataFrame, window_tokens: int) -> DataFrame:
+    """``encoded`` with the ``round`` in which each document is sent, and the ``block`` of rounds."""
+    due = (F.col("ahead") + F.col("at") + F.col("phase") * F.col("n")) * F.col("scale")
+    piece = F.element_at(F.filter("curve", lambda c: c["tokens"] <= F.col("_due")), -1)
+    clock = F.col("_piece.clock") + (F.col("_due") - F.col("_piece.tokens")) * F.col("_piece.pace")
+    return (encoded.join(places, ["source", "part"]).withColumn("_due", due).withColumn("_piece", piece)
+            .withColumn("round", F.floor(clock / window_tokens)).withColumn("block", F.expr(f"round div {ROUNDS_AT_ONCE}"))
+            .select(*encoded.columns, "round", "block"))
+
+
+def cut_at_windows(place: np.ndarray, count: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cut documents that lie at ``place`` at the windows: document number, tokens before the piece, length."""
+    cuts = (place + count - 1) // size - place // size + 1
+    doc = np.repeat(np.arange(len(place)), cuts)
+    window = (place // size)[doc] + np.arange(len(doc)) - (np.cumsum(cuts) - cuts)[doc]
+    begin, end = np.maximum(place[doc], window * size), np.minimum((place + count)[doc], (window + 1) * size)
+    return doc, begin - place[doc], end - begin
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, window_tokens: int = WINDOW_TOKENS,
@@ -189,51 +185,48 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, window_tok
 
     One row per piece: the id; ``start``, tokens of the document before the piece; ``length``; ``ids``, the
     piece's token ids as little-endian unsigned 32-bit integers; ``doc_tokens``; ``sequence_id`` and ``offset``, its
-    window and place there.  Each document ends with ``end_id``.  ``proportions`` gives target weights by
-    source; sources without one, and all by default, weigh what they hold, so every window
-    mirrors the corpus.  A null text is a document of ``end_id`` alone; null sources are one source; repeated
-    rows are packed each.  All windows but the last are full.
+    window and place there.  Each document ends with ``end_id`` and is only cut where a window ends.  ``proportions``
+    gives target weights by source; sources without one, and all by default, weigh what they hold, so the windows
+    mirror the corpus.  A null text is a document of ``end_id`` alone; null sources are one source; repeated
+    rows are packed each; other columns are not read.  All windows but the last are full.
     """
     encoded = stored(encoded_documents(docs, tokenizer_path, end_id, id_column, text_column, source_column), "encoded-documents")
     shares = stored(encoded.groupBy("source", "part").agg(F.sum("n").alias("n")), "queue-shares")
-    largest = shares.groupBy("source").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "source").limit(OWN_QUEUES).collect()
-    weights = proportions or {}
-    numbers = {row["source"]: number for number, row in enumerate(largest)}
-    total = shares.agg(F.sum("n")).first()[0] or 0
-    totals = [row["n"] for row in largest]
-    totals.append(total - sum(totals))
-    scale = sum(weights.values()) or 1.0
-    held = sum(row["n"] for row in largest if row["source"] in weights) or 1
-    wanted = [weights[r["source"]] / scale * held if r["source"] in weights else r["n"] for r in largest] + [totals[-1]]
-    rounds = Rounds(totals, wanted, window_tokens)
-
-    spark = docs.sparkSession
-    queues = F.broadcast(spark.createDataFrame([*numbers.items()], "source string, queue int"))
-    shares = shares.join(queues, "source", "left").fillna(OWN_QUEUES, "queue").withColumn(
-        "queue", F.when(F.col("queue") == OWN_QUEUES, len(largest)).otherwise(F.col("queue")))
-    # Where a task's share begins in its queue: whole tasks before it, then its own sources before this one.
-    tasks = shares.groupBy("queue", "part").agg(F.sum("n").alias("m"))
-    tasks = tasks.select("queue", "part", (F.sum("m").over(Window.partitionBy("queue").orderBy("part")) - F.col("m")).alias("ahead"))
-    within = F.sum("n").over(Window.partitionBy("queue", "part").orderBy("source")) - F.col("n")
-    begins = stored(shares.withColumn("within", within).join(tasks, ["queue", "part"]).select(
-        "source", "part", "queue", (F.col("ahead") + F.col("within")).alias("begin")), "queue-begins")
+    places = stored(queue_places(shares, proportions or {}), "queue-places")
+    # One number for each block of rounds, that is for each four million tokens of the corpus.
+    sizes = with_rounds(encoded.drop("ids", "id"), places, window_tokens).groupBy("block").agg(F.sum("n").alias("n")).toArrow()
+    order = np.argsort(sizes["block"].to_numpy())
+    begins = np.zeros(int(sizes["block"].to_numpy().max(initial=-1)) + 1, np.int64)
+    counts = sizes["n"].to_numpy()[order]
+    begins[sizes["block"].to_numpy()[order]] = np.cumsum(counts) - counts
+    block_begins = docs.sparkSession.sparkContext.broadcast(begins)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, end = -1, 0  # the block of the document before, and where that document ended
         for batch in batches:
             for part in slices(batch, "ids"):
-                n = part.column("n").to_numpy()
-                doc, start, length, place = cut_pieces(
-                    rounds, part.column("queue").to_numpy(), part.column("first").to_numpy(), n)
+                if not part.num_rows:
+                    continue
+                n, block = part.column("n").to_numpy(), part.column("block").to_numpy()
+                first = np.flatnonzero(np.diff(block, prepend=last))
+                origin = block_begins.value[block[first]]
+                if not len(first) or first[0]:
+                    first, origin = np.append(0, first), np.append(end, origin)
+                before = np.cumsum(n) - n
+                place = before + np.repeat(origin - before[first], np.diff(np.append(first, len(n))))
+                last, end = block[-1], place[-1] + n[-1]
+                doc, start, length = cut_at_windows(place, n, window_tokens)
                 ids = part.column("ids").to_pylist()
                 wide = [np.frombuffer(i, "<u2" if len(i) == 2 * c else "<u4").astype("<u4").tobytes() for i, c in zip(ids, n.tolist())]
                 pieces = [wide[d][4 * s:4 * (s + k)] for d, s, k in zip(doc.tolist(), start.tolist(), length.tolist())]
+                at = place[doc] + start
                 yield pa.RecordBatch.from_arrays([
                     part.column("id").take(pa.array(doc)), pa.array(start), pa.array(length), pa.array(pieces, pa.binary()),
-                    pa.array(n[doc]), pa.array(place // window_tokens), pa.array(place % window_tokens)],
+                    pa.array(n[doc]), pa.array(at // window_tokens), pa.array(at % window_tokens)],
                     ["id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
 
     kind = encoded.schema["id"].dataType.simpleString()
-    return (encoded.join(begins, ["source", "part"])
-            .select("id", "queue", (F.col("begin") + F.col("at")).alias("first"), "n", "ids")
+    return (with_rounds(encoded, places, window_tokens).repartition("block").sortWithinPartitions("block", "round", "source", "part", "at")
+            .select("id", "block", "n", "ids")
             .mapInArrow(run, f"id {kind}, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint")
             .withColumnRenamed("id", id_column))

@@ -12,7 +12,7 @@ import pytest
 
 from pressbox.llm.chat import conversation_digests, escaped, format_conversations, unescaped
 from pressbox.llm.embeddings import embedding_links
-from pressbox.llm.packing import WordEncoder, pack_documents
+from pressbox.llm.packing import WordEncoder, pack_documents, sending_curves
 from pressbox.llm.piece_lattice import encode_pieces
 from pressbox.llm.preference import quality_scores
 from pressbox.llm.quality_rules import keep_good_documents, quality_rules
@@ -103,11 +103,38 @@ def test_packing_holds_every_token_once(docs, empty, proportions):
 
 
 def test_windows_mirror_the_sources(spark):
-    rows = [(i, "word " * 99, "large" if i % 4 else "small") for i in range(400)]
-    packed = pack_documents(spark.createDataFrame(rows, "doc_id bigint, text string, source string"), tokenizer("word_bpe_49k.json"), 2, 1000)
-    table = packed.toPandas()
-    small = table[table.doc_id % 4 == 0].groupby("sequence_id").length.sum()
-    assert len(small) == 40 and small.between(248, 252).all()
+    """With a hundred sources, every source keeps its share up to any window, and documents stay whole."""
+    rows = [(i, "word " * 99, "large" if i % 2 else f"s{i // 2 % 99}") for i in range(1980)]
+    packed = pack_documents(spark.createDataFrame(rows, "doc_id bigint, text string, source string"), tokenizer("word_bpe_49k.json"), 2, 1050).toPandas()
+    packed["source"] = packed.doc_id.map({i: s for i, _, s in rows})
+    sent = packed.pivot_table(index="sequence_id", columns="source", values="length", aggfunc="sum", fill_value=0).cumsum()
+    share = sent.iloc[-1] / sent.iloc[-1].sum()
+    due = np.outer((sent.index + 1) * 1050, share)
+    # A source is never more than a document or so ahead or behind; the large one may gather the others' differences.
+    assert sent.shape == (189, 100) and np.abs(sent - due).drop(columns="large").max(axis=None) <= 220
+    assert np.abs(sent - due).large.max() <= 1000 and packed.groupby("doc_id").size().max() == 2
+
+
+def test_proportions_hold_until_a_source_runs_dry(spark):
+    rows = [(i, "word " * (9 + i % 5), ["a", "b", "c"][i % 3]) for i in range(3000)]
+    packed = pack_documents(spark.createDataFrame(rows, "doc_id bigint, text string, source string"), tokenizer("word_bpe_49k.json"), 2, 600,
+                            {"a": 3, "b": 1, "not there": 5}).toPandas()
+    early = packed[packed.sequence_id < 30].groupby(packed.doc_id % 3).length.sum() / (30 * 600)
+    assert np.allclose(early, [0.5, 1 / 6, 1 / 3], atol=0.01)
+
+
+def test_sending_curves_equal_a_plain_round_robin():
+    totals, weights, clock = [70, 500, 200, 0], [5.0, 3.0, 2.0, 4.0], 0.0
+    sent = np.zeros(4)
+    curves = sending_curves(totals, weights)
+    assert curves[3] == []
+    while (sent < totals).any():  # a hundredth of a token at a time, shared among queues that still hold some
+        left = sent < totals
+        for queue in np.flatnonzero(left):
+            tokens, begun, pace = [c for c in curves[queue] if c[0] <= sent[queue] + 1e-9][-1]
+            assert abs(begun + (sent[queue] - tokens) * pace - clock) < 0.2
+        step = np.where(left, weights, 0) / np.array(weights)[left].sum() * 0.01
+        sent, clock = np.minimum(sent + step, totals), clock + 0.01
 
 
 # Made-up chat turns that hold template marks and escapes.
