@@ -10,6 +10,7 @@ its beginning.  Words are cut before white space, which no piece of such a model
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from pressbox.functions.shipping import ship_by_value
 from pressbox.llm.utf8 import slices
+from pressbox.llm.workers import kept_by_worker
 
 ship_by_value(__name__)
 
@@ -131,10 +133,10 @@ def encode_pieces(docs: DataFrame, model_path: str, id_column: str = "doc_id", t
     ``round_trip`` says whether decoding gives the text back; it is false only for texts that hold the
     character that stands for a space.  Null and empty texts have no pieces; repeated rows are encoded each.
     """
-    pieces = docs.sparkSession.sparkContext.broadcast(read_pieces(model_path))
+    pieces, key = docs.sparkSession.sparkContext.broadcast(read_pieces(model_path)), uuid.uuid4().hex
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice = PieceLattice(pieces.value)
+        lattice = kept_by_worker(key, lambda: PieceLattice(pieces.value))
         for batch in batches:
             for part in slices(batch, "text"):
                 texts = pc.fill_null(part.column("text"), "").to_pylist()
