@@ -4,7 +4,7 @@ Where a byte-level token and a SentencePiece token end at the same byte, both si
 groups of tokens that cover the same bytes.  Tokens of one group are linked, and a pair of ids counts
 the documents that hold it linked; so the pairs show which tokens stand for each other.
 
-Both tokenizers treat words apart, so texts are cut at single spaces and each distinct word of a task is
+Both tokenizers treat words apart, so texts are cut at single spaces and each distinct word of a Python worker is
 aligned once.  All words of a slice are aligned as Arrow columns: token lists are flattened, running
 sums of their lengths give the byte where each token ends, a hash join on these ends finds the common
 cuts, and a second one on the group between two cuts links the tokens.
@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 import re
+import uuid
 from collections.abc import Iterable, Iterator
 from itertools import chain
 
@@ -27,10 +28,11 @@ from pressbox.functions.shipping import ship_by_value
 from pressbox.llm.storage import stored
 from pressbox.llm.token_counts import byte_symbols
 from pressbox.llm.utf8 import slices
+from pressbox.llm.workers import kept_by_worker
 
 ship_by_value(__name__)
 
-#: Aligned words that a task remembers before it starts afresh.
+#: Aligned words that a Python worker remembers before it starts afresh.
 REMEMBERED = 400_000
 
 #: Linked pairs that a task gathers before it adds them up.
@@ -181,14 +183,14 @@ def _files(byte_path: str, piece_path: str) -> tuple[str, bytes]:
 
 def linked_pairs(docs: DataFrame, byte_path: str, piece_path: str, text_column: str = "text") -> DataFrame:
     """How many documents hold each pair of ids linked: ``a``, ``b``, ``documents``, and ``best``, whether no pair of ``a`` has more."""
-    files = docs.sparkSession.sparkContext.broadcast(_files(byte_path, piece_path))
+    files, key = docs.sparkSession.sparkContext.broadcast(_files(byte_path, piece_path)), uuid.uuid4().hex
 
     def added_up(held: list[np.ndarray]) -> list[pa.RecordBatch]:
         counts = pa.table({"pair": np.concatenate(held)}).group_by("pair", use_threads=False).aggregate([([], "count_all")])
         return counts.select(["pair", "count_all"]).rename_columns(["pair", "documents"]).combine_chunks().to_batches()
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, held = TokenAligner(*files.value), []
+        aligner, held = kept_by_worker(key, lambda: TokenAligner(*files.value)), []
         for batch in batches:
             for part in slices(batch, "text"):
                 held.append(aligner.pairs(pc.fill_null(part.column("text"), "").to_pylist()))
@@ -230,10 +232,10 @@ def aligned_tokens(docs: DataFrame, byte_path: str, piece_path: str, id_column:
     for first, last in ranges:
         part = pairs.where(F.col("a").between(first, last)).orderBy("pair").select("pair", "documents", "best").toArrow()
         counts = spark.sparkContext.broadcast(tuple(part[c].to_numpy() for c in ("pair", "documents", "best")))
-        final = last == ranges[-1][1]
+        final, key = last == ranges[-1][1], uuid.uuid4().hex
 
-        def run(batches: Iterable[pa.RecordBatch], counts=counts, final=final) -> Iterator[pa.RecordBatch]:
-            aligner = TokenAligner(*files.value, counts.value)
+        def run(batches: Iterable[pa.RecordBatch], counts=counts, final=final, key=key) -> Iterator[pa.RecordBatch]:
+            aligner = kept_by_worker(key, lambda: TokenAligner(*files.value, counts.value))
             for batch in batches:
                 for piece in slices(batch, "text"):
                     numbers, lengths = aligner.words_of(pc.fill_null(piece.column("text"), "").to_pylist())
