@@ -10,6 +10,7 @@ the order of their rounds, so no window is left unfilled but the last.
 
 from __future__ import annotations
 
+import json
 import os
 import uuid
 from collections.abc import Iterable, Iterator
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from pressbox.functions.shipping import ship_by_value
 from pressbox.llm.storage import stored
+from pressbox.llm.token_counts import byte_symbols
 from pressbox.llm.utf8 import slices
 from pressbox.llm.workers import kept_by_worker
 
@@ -40,6 +42,30 @@ SEPARATOR = b"\x01"
 JOINED = 2_000
 
 
+#: Signs that often follow a word; they are tokens of their own.
+CLOSING = b".,;:!?"
+
+#: Stands for the end of a word in the plain ranks.
+WORD_END = b"\x01"
+
+
+def plain_ranks(definition: str) -> dict[bytes, int] | None:
+    """The vocabulary as byte strings whose ids are the order of merging, or None if its ids have another order."""
+    model = json.loads(definition)["model"]
+    vocabulary, suffix = model["vocab"], model.get("end_of_word_suffix")
+    merges = [vocabulary["".join(m if isinstance(m, list) else m.split(" "))] for m in model["merges"]]
+    if not suffix or merges != sorted(set(merges)):
+        return None
+    of_symbol = {symbol: byte for byte, symbol in byte_symbols().items()}
+    ranks = {}
+    for entry, number in vocabulary.items():
+        body = entry.removesuffix(suffix)
+        if all(c in of_symbol for c in body):
+            ranks[bytes(of_symbol[c] for c in body) + (WORD_END if body != entry else b"")] = number
+    singles = [number for entry, number in ranks.items() if len(entry.removesuffix(WORD_END) or entry) == 1]
+    return ranks if len(singles) == 512 and max(singles) < merges[0] else None
+
+
 class WordEncoder:
     """Token ids of texts under a vocabulary that never joins words across white space."""
 
@@ -51,10 +77,33 @@ class WordEncoder:
         self.kind = np.dtype("<u2" if max(self.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4")
         self.end = np.array([end_id], self.kind).tobytes()
         self.known: dict[bytes, bytes] = {}
+        ranks = plain_ranks(definition)
+        self.plain = None
+        if ranks:
+            from tiktoken import Encoding
+
+            self.plain = Encoding("words", pat_str=r"[^\x01]+\x01", mergeable_ranks=ranks, special_tokens={})
+            self.ends_word = np.zeros(max(ranks.values()) + 1, bool)
+            self.ends_word[[number for entry, number in ranks.items() if entry.endswith(WORD_END)]] = True
         self.separator = self.tokenizer.encode(SEPARATOR.decode(), add_special_tokens=False).ids
 
+    def learn_plain(self, words: list[bytes]) -> None:
+        """Remember the ids of words of ASCII letters, closing signs after them included."""
+        bodies = [w.rstrip(CLOSING) for w in words]
+        text = b"".join(b + WORD_END if len(b) == len(w) else b + WORD_END + w[len(b):] + WORD_END for b, w in zip(bodies, words))
+        ids = np.array(self.plain.encode_ordinary(text.lower().decode()), self.kind)
+        parts = np.fromiter((1 if len(b) == len(w) else 2 for b, w in zip(bodies, words)), np.int64, len(words))
+        ends = ((np.flatnonzero(self.ends_word[ids]) + 1)[np.cumsum(parts) - 1] * self.kind.itemsize).tolist()
+        data = ids.tobytes()
+        self.known.update((word, data[start:end]) for word, start, end in zip(words, [0, *ends[:-1]], ends, strict=True))
+
     def learn(self, words: list[bytes]) -> None:
         """Remember the ids of ``words``: encoded as one text, then cut at the separator's id."""
+        if self.plain:
+            plain = [w for w in words if w.rstrip(CLOSING).isalpha()]
+            if plain:
+                self.learn_plain(plain)
+                words = [w for w in words if w not in self.known]
         alone = [w for w in words if SEPARATOR in w] if len(self.separator) == 1 else words
         for word, found in zip(alone, self.tokenizer.encode_batch_fast([w.decode() for w in alone], add_special_tokens=False)):
             self.known[word] = np.array(found.ids, self.kind).tobytes()

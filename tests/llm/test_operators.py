@@ -102,6 +102,22 @@ def test_packing_holds_every_token_once(docs, empty, proportions):
     assert pack_documents(empty, tokenizer("word_bpe_49k.json"), 2).count() == 0
 
 
+def test_plain_words_equal_the_library():
+    """Made-up words of letters and closing signs, and words of the given kind with other signs between them."""
+    import random
+
+    random.seed(5)
+    with open(tokenizer("word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder = WordEncoder(file.read(), 2)
+    letters = ["th", "ing", "er", "s", "t", "a", "e", "qu", "z", "on", "ation", "X", "I", "re", "ll", "m", "d", "v", "oo", "est"]
+    words = {"".join(random.choices(letters, k=random.randint(1, 7))) + "".join(random.choices(".,;:!?", k=random.choice([0, 0, 1, 3]))) for _ in range(30_000)}
+    words |= {"a'b", "it's.", "...", "x1,", "é.", "a.b.", "\x01a"}
+    assert encoder.plain is not None
+    encoder.learn([w.encode() for w in words])
+    for word, found in zip(words, encoder.tokenizer.encode_batch(list(words), add_special_tokens=False)):
+        assert np.frombuffer(encoder.known[word.encode()], encoder.kind).tolist() == found.ids, word
+
+
 def test_windows_mirror_the_sources(spark):
     """With a hundred sources, every source keeps its share up to any window, and documents stay whole."""
     rows = [(i, "word " * 99, "large" if i % 2 else f"s{i // 2 % 99}") for i in range(1980)]
