@@ -51,6 +51,17 @@ def test_leading_vectors_match_numpy_over_several_blocks(spark, width, most):
     assert np.abs((found * v[:8].T).sum(axis=0)) == pytest.approx(np.ones(8), abs=1e-8)
 
 
+def test_inner_products_reach_the_driver_as_one_finished_sum(spark, monkeypatch):
+    blocks = np.random.default_rng(5).random((6, spectral.BLOCK, 3))
+    rows = spark.createDataFrame([(b, bytearray(x.tobytes())) for b, x in enumerate(blocks)], "b int, x binary").repartition(6, "b")
+    received, to_arrow = [], type(rows).toArrow
+    monkeypatch.setattr(type(rows), "toArrow", lambda df: received.append(to_arrow(df)) or received[-1])
+    factor = spectral.Factor(rows, 3)
+    found = spectral.product([factor], factor)
+    assert found == pytest.approx(sum(x.T @ x for x in blocks))
+    assert sum(map(len, received[0]["x"].to_pylist())) == found.nbytes
+
+
 def test_singular_values_beyond_the_rank_are_zero(spark):
     df = spark.createDataFrame([("u1", "a", 1.0), ("u2", "a", 2.0), ("u1", "b", 2.0), ("u2", "b", 4.0), ("u3", "c", 0.0)],
                                "user_id string, title string, rating double")
