@@ -18,7 +18,7 @@ from pressbox.llm.packing import pack_documents
 from pressbox.llm.piece_lattice import encode_pieces
 from pressbox.llm.preference import ACCEPTED, quality_scores
 from pressbox.llm.quality_rules import quality_rules, trusted_documents
-from pressbox.llm.sampling import id_remainder, labelled_documents
+from pressbox.llm.sampling import id_remainder, known_labels, labelled_documents
 from pressbox.llm.shards import balanced_shards
 from pressbox.llm.simhash import simhash_components
 from pressbox.llm.token_counts import token_counts
@@ -87,8 +87,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document; a quarter of the labels is never learned from (``held_out``)."""
     docs = read_table(spark, data_dir, "documents")
-    sample = labelled_documents(docs, read_table(spark, data_dir, "labels"), "quality", FIT_LIMIT, 4, 2)
-    return quality_scores(docs, sample).select(
+    return quality_scores(docs, known_labels(read_table(spark, data_dir, "labels"), "quality", 4, 2)).select(
         "doc_id", (id_remainder("doc_id", 4) == 2).alias("held_out"), "score", (F.col("score") >= ACCEPTED).cast("int").alias("predicted"))
 
 

@@ -14,7 +14,7 @@ from pressbox.llm.chat import conversation_digests, escaped, format_conversation
 from pressbox.llm.embeddings import embedding_links
 from pressbox.llm.packing import WordEncoder, pack_documents, sending_curves
 from pressbox.llm.piece_lattice import encode_pieces
-from pressbox.llm.preference import quality_scores
+from pressbox.llm.preference import PREFERENCES, fit_ranking, quality_scores
 from pressbox.llm.quality_rules import keep_good_documents, quality_rules
 from pressbox.llm.sampling import id_remainder, labelled_documents
 from pressbox.llm.shards import balanced_shards
@@ -342,3 +342,17 @@ def test_classifiers_without_labels(spark, docs):
     assert {r.score for r in toxicity_scores(docs, ToxicityModel(none)).collect()} == {0.0}
     assert {r.score for r in quality_scores(docs, none).collect()} == {0.5}
     assert keep_clean_documents(docs, ToxicityModel(none)).count() == len(TEXTS)
+
+
+def test_quality_learns_from_every_label(spark):
+    """Texts made up for the test; a fit on fewer pairs than there are would give other weights."""
+    draw = np.random.default_rng(11)
+    x = draw.random((300, 4))
+    labels = (x @ [3.0, -2.0, 1.0, 0.0] + draw.normal(0, 0.8, 300) > 1).astype(int)
+    rows = spark.createDataFrame([(v.tolist(), int(n)) for v, n in zip(x, labels)], "x array<double>, label int")
+    weights, threshold = fit_ranking(rows)
+    differences = (x[labels == 1][:, None] - x[labels == 0][None]).reshape(-1, 4)
+    chance = 1 / (1 + np.exp(differences @ weights))
+    slope = weights - PREFERENCES * (differences * chance[:, None]).mean(axis=0)
+    assert np.abs(slope).max() < 1e-3 * PREFERENCES
+    assert (x @ weights < threshold).sum() == (labels == 0).sum()
