@@ -62,6 +62,17 @@ def test_inner_products_reach_the_driver_as_one_finished_sum(spark, monkeypatch)
     assert sum(map(len, received[0]["x"].to_pylist())) == found.nbytes
 
 
+def test_many_factors_are_combined_by_one_shuffle(spark, monkeypatch, capsys):
+    block = np.random.default_rng(6).random((spectral.BLOCK, 2))
+    factor = spectral.Factor(spark.createDataFrame([(0, bytearray(block.tobytes()))], "b int, x binary"), 2)
+    monkeypatch.setattr(spectral, "write_through", lambda table, job: table)
+    found = spectral.combine([factor] * 6, [np.eye(2) * n for n in range(6)], "test").rows
+    assert np.frombuffer(found.first()["x"]).reshape(-1, 2) == pytest.approx(15 * block)
+    capsys.readouterr()
+    found.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
 def test_singular_values_beyond_the_rank_are_zero(spark):
     df = spark.createDataFrame([("u1", "a", 1.0), ("u2", "a", 2.0), ("u1", "b", 2.0), ("u2", "b", 4.0), ("u3", "c", 0.0)],
                                "user_id string, title string, rating double")
