@@ -59,6 +59,25 @@ def test_reader_recommendations_by_hand(spark):
     assert popular == [("x", 1, "c", 2), ("z", 1, "b", 3)]
 
 
+def test_reader_recommendations_in_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(recommend, "SCORE_CELLS", 300)
+    monkeypatch.setattr(recommend, "SCORE_RATINGS", 40)
+    titles, readers = [f"t{n:02}" for n in range(40)], [f"u{n:02}" for n in range(30)]
+    pairs = {(a, b): (7 * i + 3 * j) % 11 / 10 - .2 for i, a in enumerate(titles) for j, b in enumerate(titles) if i < j and (i + j) % 3}
+    ratings = {(u, t): float((i * j) % 5) for i, u in enumerate(readers) for j, t in enumerate(titles) if (3 * i + j) % 7 == 0}
+    found = recommend.reader_recommendations(
+        spark.createDataFrame([(*key, x) for key, x in ratings.items()], "user_id string, title string, rating double"),
+        spark.createDataFrame([(*key, x) for key, x in pairs.items()], "title string, other_title string, similarity double"), 4)
+    expected = []
+    for u in readers:
+        scores = {t: round(sum(x * pairs.get((min(t, j), max(t, j)), 0) for (v, j), x in ratings.items() if v == u), 6) for t in titles if (u, t) not in ratings}
+        best = sorted((-x, t) for t, x in scores.items() if x > 0)[:4]
+        expected += [(u, n + 1, t, -x) for n, (x, t) in enumerate(best)]
+    assert sorted(map(tuple, found.collect())) == expected
+    # A join would make a row of every rating and similar title.
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_evaluation_counts_readers_and_pairs(spark):
     held_out = spark.createDataFrame([("x", "a"), ("x", "b"), ("y", "a")], "user_id string, title string")
     good = spark.createDataFrame([("x", "a"), ("x", "b"), ("z", "a")], "user_id string, title string")
